@@ -65,13 +65,13 @@ def textrank(
         pairs.select(F.col(b).alias("src"), F.col(a).alias("dst"))
     )
     weights = both.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("w"))
-    out_weight = weights.groupBy("src").agg(F.sum("w").alias("W"))
-    edges = _cut(weights.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("W")).alias("p")))
-    totals = out_weight.agg(F.count(F.lit(1)).alias("n"), F.sum("W").alias("total")).first()
+    out_weight = weights.groupBy("src").agg(F.sum("w").alias("w_out"))
+    edges = _cut(weights.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("w_out")).alias("p")))
+    totals = out_weight.agg(F.count(F.lit(1)).alias("n"), F.sum("w_out").alias("total")).first()
     n, total = totals["n"], totals["total"]
     if not n:
         return pairs.sparkSession.createDataFrame([], f"{node} string, score double")
-    ranks = _cut(out_weight.select(F.col("src").alias("node"), (F.col("W") / F.lit(total)).alias("r")))
+    ranks = _cut(out_weight.select(F.col("src").alias("node"), (F.col("w_out") / F.lit(total)).alias("r")))
     base = (1.0 - damping) / n
     while True:
         spread = edges.join(ranks.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(

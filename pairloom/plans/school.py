@@ -657,10 +657,9 @@ def dedupe_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 LATEST_SCORE_PER_EXAM_SQL = """
-SELECT student_id, class_name, exam, recorded_at,
-       arg_max(score, (ingested_at, coalesce(score, -2147483648), score IS NOT NULL)) AS score,
-       max(ingested_at) AS ingested_at
-FROM scores GROUP BY student_id, class_name, exam, recorded_at
+SELECT student_id, class_name, exam, recorded_at, score, ingested_at FROM scores
+QUALIFY row_number() OVER (PARTITION BY student_id, class_name, exam, recorded_at
+                           ORDER BY ingested_at DESC, score DESC NULLS LAST) = 1
 """
 
 

@@ -301,9 +301,6 @@ def word_count_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None
 WORD_COUNT_ROUNDTRIP_SQL = WORD_COUNT_SQL
 
 
-APPROX_DISTINCT_WORDS_SQL = WORDS_CTE + "SELECT count(DISTINCT word)::DOUBLE AS estimate FROM words"
-
-
 def approx_distinct_words(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of the number of different words (relative standard error
     ``rsd``); sketches merge across partitions, no word list is shuffled."""

@@ -7,6 +7,7 @@ shared folder so lineage stays short and a lost executor recomputes at most one
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +15,15 @@ from pairloom.workspace import shared_dir
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and drop its lineage."""
+    """Materialise ``df`` in the shared checkpoint folder and drop its lineage.
+
+    The rows are persisted first, so writing the checkpoint does not recompute them.
+    """
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    cut = held.checkpoint(eager=True)
+    held.unpersist()
+    return cut
 
 
 def bipartite_components(links: DataFrame, node: str, via: str) -> DataFrame:
@@ -51,40 +58,91 @@ def textrank(
     b: str,
     *,
     damping: float = 0.85,
-    tolerance: float = 1e-11,
+    tolerance: float = 1e-13,
     node: str = "word",
+    checkpoint_every: int = 10,
 ) -> DataFrame:
     """PageRank with uniform teleport over the undirected weighted graph of ``pairs``.
 
-    Each (a, b) row adds 1 to the weight of the undirected edge {a, b}. Solves
-    r(v) = (1 - d)/N + d * sum_u r(u) w(u, v) / W(u) by power iteration, starting from the
-    degree distribution (the exact answer when d = 1), until the L1 change of an
-    iteration is below ``tolerance``. Returns ``node, score``; scores sum to 1.
+    Each (a, b) row adds 1 to the weight of the undirected edge {a, b}. Returns the
+    unique solution of r(v) = (1 - d)/N + d * sum_u r(u) w(u, v) / W(u) as ``node, score``
+    (scores sum to 1).
+
+    Because the graph is undirected, the system is similar to the symmetric positive
+    definite one (I - d S) z = c with S = D^-1/2 W D^-1/2, r = D^1/2 z, whose spectrum lies
+    in [1 - d, 1 + d]. Chebyshev iteration on that interval needs one distributed
+    matrix-vector product per step and no inner products, and contracts the error by
+    about 0.56 per step for d = 0.85 (power iteration: 0.85). It starts from the degree
+    distribution and stops when a step changes the scores by less than ``tolerance`` in
+    L1.
+
+    Each step is one join of the node vector with the edge list (pre-partitioned by
+    source, plus one self-loop per node that carries the node's own state) and one
+    aggregation per destination, so the vector appears once per step in the plan.
     """
     both = pairs.select(F.col(a).alias("src"), F.col(b).alias("dst")).unionByName(
         pairs.select(F.col(b).alias("src"), F.col(a).alias("dst"))
     )
     weights = both.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("w"))
-    out_weight = weights.groupBy("src").agg(F.sum("w").alias("w_out"))
-    edges = _cut(weights.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("w_out")).alias("p")))
-    totals = out_weight.agg(F.count(F.lit(1)).alias("n"), F.sum("w_out").alias("total")).first()
+    degree = _cut(weights.groupBy("src").agg(F.sum("w").alias("deg")))
+    totals = degree.agg(F.count(F.lit(1)).alias("n"), F.sum("deg").alias("total")).first()
     n, total = totals["n"], totals["total"]
     if not n:
         return pairs.sparkSession.createDataFrame([], f"{node} string, score double")
-    ranks = _cut(out_weight.select(F.col("src").alias("node"), (F.col("w_out") / F.lit(total)).alias("r")))
-    base = (1.0 - damping) / n
-    while True:
-        spread = edges.join(ranks.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(
-            F.sum(F.col("r") * F.col("p")).alias("s")
+    roots = degree.select(F.col("src").alias("node"), F.sqrt("deg").alias("sq"))
+    links = (
+        weights.join(roots.select(F.col("node").alias("src"), F.col("sq").alias("sq_src")), "src")
+        .join(roots.select(F.col("node").alias("dst"), F.col("sq").alias("sq_dst")), "dst")
+        .select("src", "dst", (F.col("w") / (F.col("sq_src") * F.col("sq_dst"))).alias("s"), F.lit(False).alias("own"))
+    )
+    loops = roots.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("s"), F.lit(True).alias("own"))
+    edges = _cut(links.unionByName(loops).repartition("src"))
+
+    d = damping
+    base = (1.0 - d) / n
+
+    def step_through(state: DataFrame, alpha: float | None) -> DataFrame:
+        """Join the vector to the edges, sum s * p per destination and update the state.
+        ``alpha`` None computes the initial residual and direction instead."""
+        vector = F.col("x") if alpha is None else F.col("p")
+        spread = edges.join(
+            state.select(F.col("node").alias("src"), "sq", "c", "x", "r", "p", vector.alias("__v")), "src"
         )
-        new = ranks.join(spread.withColumnRenamed("dst", "node"), "node", "left").select(
-            "node",
-            (F.lit(base) + F.lit(damping) * F.coalesce(F.col("s"), F.lit(0.0))).alias("r_new"),
-            F.col("r"),
+        own = {c: F.max(F.when(F.col("own"), F.col(c))).alias(c) for c in ("sq", "c", "x", "r", "p")}
+        agg = spread.groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("s") * F.col("__v")).alias("__sv"), *own.values())
+        sv = F.col("__sv")
+        if alpha is None:
+            residual = F.col("c") - F.col("x") + F.lit(d) * sv
+            return agg.select("node", "sq", "c", "x", residual.alias("r"), residual.alias("p"), F.lit(0.0).alias("__change"))
+        return agg.select(
+            "node", "sq", "c",
+            (F.col("x") + F.lit(alpha) * F.col("p")).alias("x"),
+            (F.col("r") - F.lit(alpha) * (F.col("p") - F.lit(d) * sv)).alias("r"),
+            "p",
+            (F.abs(F.lit(alpha) * F.col("p")) * F.col("sq")).alias("__change"),
         )
-        new = _cut(new)
-        delta = new.agg(F.sum(F.abs(F.col("r_new") - F.col("r")))).first()[0]
-        ranks = new.select("node", F.col("r_new").alias("r"))
-        if delta < tolerance:
+
+    # Start from the degree distribution r = deg / total, i.e. z = sq / total.
+    start = roots.select(
+        "node", "sq", (F.lit(base) / F.col("sq")).alias("c"), (F.col("sq") / F.lit(total)).alias("x"),
+        F.lit(0.0).alias("r"), F.lit(0.0).alias("p"),
+    )
+    state = _cut(step_through(start, None)).drop("__change")
+    held: list[DataFrame] = []
+    step, alpha = 1, 1.0
+    while True:
+        if step > 1:
+            beta = 0.5 * (d * alpha) ** 2 if step == 2 else (d * alpha / 2) ** 2
+            alpha = 1.0 / (1.0 - beta / alpha)
+            state = state.withColumn("p", F.col("r") + F.lit(beta) * F.col("p"))
+        nxt = step_through(state, alpha)
+        nxt = _cut(nxt) if step % checkpoint_every == 0 else nxt.persist(StorageLevel.MEMORY_AND_DISK)
+        change = nxt.agg(F.sum("__change")).first()[0]
+        for old in held:
+            old.unpersist()
+        held = [nxt]
+        state = nxt.drop("__change")
+        step += 1
+        if change < tolerance:
             break
-    return ranks.select(F.col("node").alias(node), F.col("r").alias("score"))
+    return state.select(F.col("node").alias(node), (F.col("x") * F.col("sq")).alias("score"))

@@ -80,9 +80,12 @@ def sort_by_key(
 
     Plans as a range-partitioned exchange plus a per-partition sort, so partition i holds
     keys before those of partition i+1 and a text write keeps the order across files.
+    ``tiebreak`` columns order rows with equal keys; besides fixing that order they let
+    the range partitioner split a large group of equal keys over several partitions,
+    which matters when the key has few distinct values.
     """
     order = [F.col(k).asc_nulls_first() if ascending else F.col(k).desc_nulls_last() for k in as_names(keys)]
-    return df.orderBy(*order, *[F.col(t).asc() for t in tiebreak])
+    return df.orderBy(*order, *[F.col(t).asc_nulls_first() for t in tiebreak])
 
 
 def join_by_key(

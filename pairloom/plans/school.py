@@ -131,7 +131,8 @@ def score_ranking_desc(spark: SparkSession, data_dir: str, out_dir: str | None =
     """All (score, student_id) pairs sorted by score high to low, nulls last, also written
     in that order as ``score==student_id`` lines (part files follow the order)."""
     out = _out(spark, out_dir, "score_ranking_desc")
-    ranked = keyed.sort_by_key(_scores(spark, data_dir).select("score", "student_id"), "score", ascending=False)
+    pairs = _scores(spark, data_dir).select("score", "student_id")
+    ranked = keyed.sort_by_key(pairs, "score", ascending=False, tiebreak=["student_id"])
     write_lines(ranked, render("%s==%s", "score", "student_id"), f"{out}/text")
     return ranked
 
@@ -143,7 +144,8 @@ def score_ranking_asc(spark: SparkSession, data_dir: str, out_dir: str | None =
     """All (score, student_id) pairs sorted by score low to high, nulls first, written as
     ``score===student_id`` lines in order."""
     out = _out(spark, out_dir, "score_ranking_asc")
-    ranked = keyed.sort_by_key(_scores(spark, data_dir).select("score", "student_id"), "score", ascending=True)
+    pairs = _scores(spark, data_dir).select("score", "student_id")
+    ranked = keyed.sort_by_key(pairs, "score", ascending=True, tiebreak=["student_id"])
     write_lines(ranked, render("%s===%s", "score", "student_id"), f"{out}/text")
     return ranked
 
@@ -509,8 +511,9 @@ WHERE student_id NOT IN (SELECT student_id FROM scores WHERE student_id IS NOT N
 
 
 def students_without_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roster students whose id appears on no score row (anti join)."""
-    ids = _scores(spark, data_dir).select("student_id").where(F.col("student_id").isNotNull())
+    """Roster students whose id appears on no score row (anti join). The feed's ids are
+    de-duplicated first, so the exchange carries distinct ids, not every score row."""
+    ids = _scores(spark, data_dir).select("student_id").where(F.col("student_id").isNotNull()).distinct()
     students = _students(spark, data_dir).select("student_id", "student_name", "class_name")
     return students.join(ids, "student_id", "left_anti")
 
@@ -787,7 +790,8 @@ def score_ranking_with_names(spark: SparkSession, data_dir: str, out_dir: str |
     written in that order as ``score===name`` lines."""
     out = _out(spark, out_dir, "score_ranking_with_names")
     joined = _roster_join(spark, data_dir).select("score", "student_name")
-    ranked = keyed.sort_by_key(joined.withColumn("line", render("%s===%s", "score", "student_name")), "score", ascending=False)
+    lines = joined.withColumn("line", render("%s===%s", "score", "student_name"))
+    ranked = keyed.sort_by_key(lines, "score", ascending=False, tiebreak=["student_name"])
     write_lines(ranked, "line", f"{out}/text")
     return ranked
 

@@ -58,9 +58,9 @@ def textrank(
     b: str,
     *,
     damping: float = 0.85,
-    tolerance: float = 1e-13,
+    tolerance: float = 1e-12,
     node: str = "word",
-    checkpoint_every: int = 10,
+    checkpoint_every: int = 5,
 ) -> DataFrame:
     """PageRank with uniform teleport over the undirected weighted graph of ``pairs``.
 
@@ -80,11 +80,17 @@ def textrank(
     source, plus one self-loop per node that carries the node's own state) and one
     aggregation per destination, so the vector appears once per step in the plan.
     """
-    both = pairs.select(F.col(a).alias("src"), F.col(b).alias("dst")).unionByName(
-        pairs.select(F.col(b).alias("src"), F.col(a).alias("dst"))
+    # Count each undirected edge once under a canonical (lo, hi) orientation, then list
+    # it in both directions: the pair rows are produced and shuffled once.
+    lo, hi = F.least(F.col(a), F.col(b)), F.greatest(F.col(a), F.col(b))
+    undirected = (
+        pairs.where(F.col(a) != F.col(b)).groupBy(lo.alias("lo"), hi.alias("hi"))
+        .agg(F.count(F.lit(1)).cast("double").alias("w")).persist(StorageLevel.MEMORY_AND_DISK)
     )
-    weights = both.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("w"))
-    degree = _cut(weights.groupBy("src").agg(F.sum("w").alias("deg")))
+    weights = undirected.select(F.col("lo").alias("src"), F.col("hi").alias("dst"), "w").unionByName(
+        undirected.select(F.col("hi").alias("src"), F.col("lo").alias("dst"), "w")
+    )
+    degree = weights.groupBy("src").agg(F.sum("w").alias("deg")).persist(StorageLevel.MEMORY_AND_DISK)
     totals = degree.agg(F.count(F.lit(1)).alias("n"), F.sum("deg").alias("total")).first()
     n, total = totals["n"], totals["total"]
     if not n:
@@ -96,37 +102,41 @@ def textrank(
         .select("src", "dst", (F.col("w") / (F.col("sq_src") * F.col("sq_dst"))).alias("s"), F.lit(False).alias("own"))
     )
     loops = roots.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("s"), F.lit(True).alias("own"))
+    # A checkpoint (not just a cache) keeps the edge list a single leaf in every step's plan.
     edges = _cut(links.unionByName(loops).repartition("src"))
+    setup = [undirected, degree]
 
     d = damping
     base = (1.0 - d) / n
+    fields = ("sq", "x", "r", "p")
 
     def step_through(state: DataFrame, alpha: float | None) -> DataFrame:
-        """Join the vector to the edges, sum s * p per destination and update the state.
+        """Join the vector to the edges, sum s * v per destination and update the state.
         ``alpha`` None computes the initial residual and direction instead."""
         vector = F.col("x") if alpha is None else F.col("p")
-        spread = edges.join(
-            state.select(F.col("node").alias("src"), "sq", "c", "x", "r", "p", vector.alias("__v")), "src"
+        vec = state.select(F.col("node").alias("src"), *fields, vector.alias("__v"))
+        spread = edges.join(vec, "src")
+        agg = spread.groupBy(F.col("dst").alias("node")).agg(
+            F.sum(F.col("s") * F.col("__v")).alias("__sv"),
+            *[F.max(F.when(F.col("own"), F.col(f))).alias(f"__own_{f}") for f in fields],
         )
-        own = {c: F.max(F.when(F.col("own"), F.col(c))).alias(c) for c in ("sq", "c", "x", "r", "p")}
-        agg = spread.groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("s") * F.col("__v")).alias("__sv"), *own.values())
+        own = {f: F.col(f"__own_{f}") for f in fields}
         sv = F.col("__sv")
         if alpha is None:
-            residual = F.col("c") - F.col("x") + F.lit(d) * sv
-            return agg.select("node", "sq", "c", "x", residual.alias("r"), residual.alias("p"), F.lit(0.0).alias("__change"))
+            residual = F.lit(base) / own["sq"] - own["x"] + F.lit(d) * sv
+            return agg.select("node", own["sq"].alias("sq"), own["x"].alias("x"), residual.alias("r"),
+                              residual.alias("p"), F.lit(0.0).alias("__change"))
         return agg.select(
-            "node", "sq", "c",
-            (F.col("x") + F.lit(alpha) * F.col("p")).alias("x"),
-            (F.col("r") - F.lit(alpha) * (F.col("p") - F.lit(d) * sv)).alias("r"),
-            "p",
-            (F.abs(F.lit(alpha) * F.col("p")) * F.col("sq")).alias("__change"),
+            "node",
+            own["sq"].alias("sq"),
+            (own["x"] + F.lit(alpha) * own["p"]).alias("x"),
+            (own["r"] - F.lit(alpha) * (own["p"] - F.lit(d) * sv)).alias("r"),
+            own["p"].alias("p"),
+            (F.abs(F.lit(alpha) * own["p"]) * own["sq"]).alias("__change"),
         )
 
     # Start from the degree distribution r = deg / total, i.e. z = sq / total.
-    start = roots.select(
-        "node", "sq", (F.lit(base) / F.col("sq")).alias("c"), (F.col("sq") / F.lit(total)).alias("x"),
-        F.lit(0.0).alias("r"), F.lit(0.0).alias("p"),
-    )
+    start = roots.select("node", "sq", (F.col("sq") / F.lit(total)).alias("x"), F.lit(0.0).alias("r"), F.lit(0.0).alias("p"))
     state = _cut(step_through(start, None)).drop("__change")
     held: list[DataFrame] = []
     step, alpha = 1, 1.0
@@ -145,4 +155,7 @@ def textrank(
         step += 1
         if change < tolerance:
             break
+    state = _cut(state)
+    for df in [*held, *setup]:
+        df.unpersist()
     return state.select(F.col("node").alias(node), (F.col("x") * F.col("sq")).alias("score"))

@@ -7,6 +7,8 @@ shared folder so lineage stays short and a lost executor recomputes at most one
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -78,7 +80,9 @@ def textrank(
 
     Each step is one join of the node vector with the edge list (pre-partitioned by
     source, plus one self-loop per node that carries the node's own state) and one
-    aggregation per destination, so the vector appears once per step in the plan.
+    aggregation per destination, so the vector appears once per step in the plan. The
+    links of a node with more than an even per-task share are salted into several
+    pieces, so a very common word does not put its whole neighbourhood in one task.
     """
     # Count each undirected edge once under a canonical (lo, hi) orientation, then list
     # it in both directions: the pair rows are produced and shuffled once.
@@ -90,32 +94,48 @@ def textrank(
     weights = undirected.select(F.col("lo").alias("src"), F.col("hi").alias("dst"), "w").unionByName(
         undirected.select(F.col("hi").alias("src"), F.col("lo").alias("dst"), "w")
     )
-    degree = weights.groupBy("src").agg(F.sum("w").alias("deg")).persist(StorageLevel.MEMORY_AND_DISK)
-    totals = degree.agg(F.count(F.lit(1)).alias("n"), F.sum("deg").alias("total")).first()
+    degree = weights.groupBy("src").agg(F.sum("w").alias("deg"), F.count(F.lit(1)).alias("fan")).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    totals = degree.agg(F.count(F.lit(1)).alias("n"), F.sum("deg").alias("total"), F.sum("fan").alias("links")).first()
     n, total = totals["n"], totals["total"]
     if not n:
         return pairs.sparkSession.createDataFrame([], f"{node} string, score double")
-    roots = degree.select(F.col("src").alias("node"), F.sqrt("deg").alias("sq"))
+    # Hot nodes: a node with more links than an even share of one task is split into
+    # k = ceil(fan / share) salted pieces, and its vector entry is sent to each piece.
+    # At most `partitions` nodes can exceed the share, so the replication stays small.
+    partitions = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = max(math.ceil(totals["links"] / partitions), 1)
+    roots = degree.select(
+        F.col("src").alias("node"), F.sqrt("deg").alias("sq"), F.ceil(F.col("fan") / F.lit(share)).cast("int").alias("k")
+    )
     links = (
-        weights.join(roots.select(F.col("node").alias("src"), F.col("sq").alias("sq_src")), "src")
+        weights.join(roots.select(F.col("node").alias("src"), F.col("sq").alias("sq_src"), F.col("k").alias("k_src")), "src")
         .join(roots.select(F.col("node").alias("dst"), F.col("sq").alias("sq_dst")), "dst")
-        .select("src", "dst", (F.col("w") / (F.col("sq_src") * F.col("sq_dst"))).alias("s"), F.lit(False).alias("own"))
+        .select(
+            "src", F.pmod(F.xxhash64("dst"), F.col("k_src")).cast("int").alias("salt"), "dst",
+            (F.col("w") / (F.col("sq_src") * F.col("sq_dst"))).alias("s"), F.lit(False).alias("own"),
+        )
+    )
+    loops = roots.select(
+        F.col("node").alias("src"), F.lit(0).alias("salt"), F.col("node").alias("dst"), F.lit(0.0).alias("s"), F.lit(True).alias("own")
     )
-    loops = roots.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("s"), F.lit(True).alias("own"))
     # A checkpoint (not just a cache) keeps the edge list a single leaf in every step's plan.
-    edges = _cut(links.unionByName(loops).repartition("src"))
+    edges = _cut(links.unionByName(loops).repartition("src", "salt"))
     setup = [undirected, degree]
 
     d = damping
     base = (1.0 - d) / n
-    fields = ("sq", "x", "r", "p")
+    fields = ("sq", "k", "x", "r", "p")
 
     def step_through(state: DataFrame, alpha: float | None) -> DataFrame:
         """Join the vector to the edges, sum s * v per destination and update the state.
         ``alpha`` None computes the initial residual and direction instead."""
         vector = F.col("x") if alpha is None else F.col("p")
-        vec = state.select(F.col("node").alias("src"), *fields, vector.alias("__v"))
-        spread = edges.join(vec, "src")
+        vec = state.select(
+            F.col("node").alias("src"), F.explode(F.sequence(F.lit(0), F.col("k") - 1)).alias("salt"), *fields, vector.alias("__v")
+        )
+        spread = edges.join(vec, ["src", "salt"])
         agg = spread.groupBy(F.col("dst").alias("node")).agg(
             F.sum(F.col("s") * F.col("__v")).alias("__sv"),
             *[F.max(F.when(F.col("own"), F.col(f))).alias(f"__own_{f}") for f in fields],
@@ -124,11 +144,12 @@ def textrank(
         sv = F.col("__sv")
         if alpha is None:
             residual = F.lit(base) / own["sq"] - own["x"] + F.lit(d) * sv
-            return agg.select("node", own["sq"].alias("sq"), own["x"].alias("x"), residual.alias("r"),
-                              residual.alias("p"), F.lit(0.0).alias("__change"))
+            return agg.select("node", own["sq"].alias("sq"), own["k"].alias("k"), own["x"].alias("x"),
+                              residual.alias("r"), residual.alias("p"), F.lit(0.0).alias("__change"))
         return agg.select(
             "node",
             own["sq"].alias("sq"),
+            own["k"].alias("k"),
             (own["x"] + F.lit(alpha) * own["p"]).alias("x"),
             (own["r"] - F.lit(alpha) * (own["p"] - F.lit(d) * sv)).alias("r"),
             own["p"].alias("p"),
@@ -136,7 +157,9 @@ def textrank(
         )
 
     # Start from the degree distribution r = deg / total, i.e. z = sq / total.
-    start = roots.select("node", "sq", (F.col("sq") / F.lit(total)).alias("x"), F.lit(0.0).alias("r"), F.lit(0.0).alias("p"))
+    start = roots.select(
+        "node", "sq", "k", (F.col("sq") / F.lit(total)).alias("x"), F.lit(0.0).alias("r"), F.lit(0.0).alias("p")
+    )
     state = _cut(step_through(start, None)).drop("__change")
     held: list[DataFrame] = []
     step, alpha = 1, 1.0

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from pairloom.workspace import shared_dir
 
 
+LINKS_PER_TASK = 50_000
+
+
 def _cut(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and drop its lineage.
 
@@ -101,10 +104,13 @@ def textrank(
     n, total = totals["n"], totals["total"]
     if not n:
         return pairs.sparkSession.createDataFrame([], f"{node} string, score double")
+    # The edge list is read by every step, so its partition count is set from its size:
+    # at least LINKS_PER_TASK links per task, at most the configured shuffle parallelism.
     # Hot nodes: a node with more links than an even share of one task is split into
     # k = ceil(fan / share) salted pieces, and its vector entry is sent to each piece.
     # At most `partitions` nodes can exceed the share, so the replication stays small.
-    partitions = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parallelism = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(1, min(parallelism, math.ceil(totals["links"] / LINKS_PER_TASK)))
     share = max(math.ceil(totals["links"] / partitions), 1)
     roots = degree.select(
         F.col("src").alias("node"), F.sqrt("deg").alias("sq"), F.ceil(F.col("fan") / F.lit(share)).cast("int").alias("k")
@@ -121,7 +127,7 @@ def textrank(
         F.col("node").alias("src"), F.lit(0).alias("salt"), F.col("node").alias("dst"), F.lit(0.0).alias("s"), F.lit(True).alias("own")
     )
     # A checkpoint (not just a cache) keeps the edge list a single leaf in every step's plan.
-    edges = _cut(links.unionByName(loops).repartition("src", "salt"))
+    edges = _cut(links.unionByName(loops).repartition(partitions, "src", "salt"))
     setup = [undirected, degree]
 
     d = damping
@@ -161,24 +167,23 @@ def textrank(
         "node", "sq", "k", (F.col("sq") / F.lit(total)).alias("x"), F.lit(0.0).alias("r"), F.lit(0.0).alias("p")
     )
     state = _cut(step_through(start, None)).drop("__change")
-    held: list[DataFrame] = []
     step, alpha = 1, 1.0
     while True:
-        if step > 1:
-            beta = 0.5 * (d * alpha) ** 2 if step == 2 else (d * alpha / 2) ** 2
-            alpha = 1.0 / (1.0 - beta / alpha)
-            state = state.withColumn("p", F.col("r") + F.lit(beta) * F.col("p"))
-        nxt = step_through(state, alpha)
-        nxt = _cut(nxt) if step % checkpoint_every == 0 else nxt.persist(StorageLevel.MEMORY_AND_DISK)
-        change = nxt.agg(F.sum("__change")).first()[0]
-        for old in held:
-            old.unpersist()
-        held = [nxt]
-        state = nxt.drop("__change")
-        step += 1
+        # A block of steps is one lazy chain (each step reads the previous vector once),
+        # run as one job and checkpointed; convergence is tested once per block.
+        block = state
+        for _ in range(checkpoint_every):
+            if step > 1:
+                beta = 0.5 * (d * alpha) ** 2 if step == 2 else (d * alpha / 2) ** 2
+                alpha = 1.0 / (1.0 - beta / alpha)
+                block = block.withColumn("p", F.col("r") + F.lit(beta) * F.col("p"))
+            block = step_through(block.drop("__change"), alpha)
+            step += 1
+        block = _cut(block)
+        change = block.agg(F.sum("__change")).first()[0]
+        state = block.drop("__change")
         if change < tolerance:
             break
-    state = _cut(state)
-    for df in [*held, *setup]:
+    for df in setup:
         df.unpersist()
     return state.select(F.col("node").alias(node), (F.col("x") * F.col("sq")).alias("score"))

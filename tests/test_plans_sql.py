@@ -1,4 +1,4 @@
-"""Every job that has reference SQL beside it, compared with DuckDB on the small odd-rows
+"""Every job that has SQL beside it, compared with DuckDB on the small odd-rows
 copy of the tables (nulls, repeats, repeated keys) and on sf0.001; plus plan shapes."""
 
 import os

@@ -86,3 +86,12 @@ def test_group_lists_shuffle_counts_not_rows(spark, data_root):
     path = os.path.join(data_root, "sf0.001")
     plan = _plan(school.class_score_sorted_lists(spark, path))
     assert "partial_count" in plan and plan.count("Exchange hashpartitioning") == 2
+
+
+def test_ranking_sort_splits_ties_with_a_second_key(spark, data_root):
+    plan = _plan(school.score_ranking_desc(spark, os.path.join(data_root, "sf0.01")))
+    sort = next(line for line in plan.splitlines() if "Sort [score" in line)
+    assert "student_id" in sort and "ASC NULLS FIRST" in sort
+    for line in plan.splitlines():
+        if "rangepartitioning(" in line:
+            assert "student_id" in line

@@ -48,33 +48,26 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the Python workers of ``spark``.
 
     Jobs with Python functions (user functions, Arrow batch operators) unpickle code from
-    this package on the executors. Where the package is installed on the executors or
-    passed with ``--py-files`` nothing is needed; otherwise, when the shared folder is on
-    a local file system (local mode), a zip of the package is written there once per
-    application and added with ``addPyFile``.
+    this package on the executors. A zip of the package is written to the shared folder,
+    whatever file system holds it, once per application and added with ``addPyFile``.
     """
-    import os
+    import io
     import zipfile
+    from pathlib import Path
 
     import pairloom
 
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
-    base = shared_dir(spark)
-    local = base[len("file:"):] if base.startswith("file:") else base
-    if "://" in base or not os.path.isdir(local):
-        _SHIPPED.add(sc.applicationId)
-        return
-    root = os.path.dirname(os.path.abspath(pairloom.__file__))
-    target_dir = os.path.join(local, "pairloom-package", uuid.uuid4().hex)
-    os.makedirs(target_dir)
-    target = os.path.join(target_dir, "pairloom.zip")
-    with zipfile.ZipFile(target, "w") as zf:
-        for folder, _, files in os.walk(root):
-            for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
-                    path = os.path.join(folder, name)
-                    zf.write(path, os.path.relpath(path, os.path.dirname(root)))
-    sc.addPyFile(target)
+    root = Path(pairloom.__file__).resolve().parent
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w") as zf:
+        for path in sorted(root.rglob("*.py")):
+            zf.write(path, path.relative_to(root.parent))
+    target = sc._jvm.org.apache.hadoop.fs.Path(f"{run_dir(spark, 'package')}/pairloom.zip")
+    stream = target.getFileSystem(sc._jsc.hadoopConfiguration()).create(target)
+    stream.write(packed.getvalue())
+    stream.close()
+    sc.addPyFile(target.toString())
     _SHIPPED.add(sc.applicationId)

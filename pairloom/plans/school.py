@@ -18,7 +18,7 @@ splitting, or a broadcast only when Spark has measured the side as small).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pairloom.functions.render import list_text, render
@@ -553,11 +553,10 @@ FROM scores WHERE student_id IS NOT NULL GROUP BY student_id
 
 
 def student_exam_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per student with the best stored score of each exam as its own column.
-    The exam values are listed up front, so the pivot needs no extra distinct pass."""
+    """One row per student with the best stored score of each exam as its own column."""
     rows = _scores(spark, data_dir).where(F.col("student_id").isNotNull())
-    pivoted = rows.groupBy("student_id").pivot("exam", EXAMS).agg(F.max("score"))
-    return pivoted.select("student_id", *[F.col(f"`{e}`").alias(e.replace("-", "_")) for e in EXAMS])
+    best = [F.max(F.when(F.col("exam") == e, F.col("score"))).alias(e.replace("-", "_")) for e in EXAMS]
+    return rows.groupBy("student_id").agg(*best)
 
 
 def _class_student_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -592,11 +591,51 @@ FROM r LEFT JOIN students s ON r.student_id = s.student_id WHERE r.rank <= 3
 
 def top_students_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best students of each class by total score, ties included, with names."""
-    ranked = keyed.rank_within(_class_student_totals(spark, data_dir), "class_name", "total").where(F.col("rank") <= 3)
+    # a limit on the rank lets Spark trim every class before the exchange
+    place = F.rank().over(Window.partitionBy("class_name").orderBy(F.desc("total")))
+    ranked = _class_student_totals(spark, data_dir).withColumn("rank", place).where(F.col("rank") <= 3)
     names = _students(spark, data_dir).select("student_id", "student_name")
     return ranked.join(names, "student_id", "left").select("class_name", "student_id", "student_name", "total", "rank")
 
 
+LATE_ARRIVAL_REPORT_SQL = """
+SELECT class_name, count(*) AS n_rows, count(*) FILTER (WHERE ingested_at > recorded_at + INTERVAL 24 HOURS) AS n_late,
+       count(*) FILTER (WHERE ingested_at > recorded_at + INTERVAL 24 HOURS) / count(*) AS late_share
+FROM scores GROUP BY class_name
+"""
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per class, the score rows that arrived over 24 hours after grading, and their share."""
+    late = F.unix_micros("ingested_at") - F.unix_micros("recorded_at") > 86_400_000_000
+    counts = _scores(spark, data_dir).groupBy("class_name").agg(F.count("*").alias("n_rows"), F.count_if(late).alias("n_late"))
+    return counts.withColumn("late_share", F.col("n_late") / F.col("n_rows"))
+
+
+CLASS_COGROUP_REPORT_SQL = """
+WITH t AS (SELECT class_name, list(teacher_name ORDER BY teacher_name NULLS FIRST) AS teachers FROM classes GROUP BY 1),
+     s AS (SELECT class_name, list(score ORDER BY score NULLS FIRST) AS scores FROM scores GROUP BY 1),
+     b AS (SELECT coalesce(t.class_name, s.class_name) AS class_name, coalesce(teachers, []) AS teachers, coalesce(scores, []) AS scores
+           FROM t FULL JOIN s ON t.class_name IS NOT DISTINCT FROM s.class_name)
+SELECT class_name, teachers, scores, coalesce(class_name, 'null') || '===['
+       || coalesce(array_to_string(list_transform(teachers, lambda x: coalesce(x, 'null')), ', '), '') || ']====['
+       || coalesce(array_to_string(list_transform(scores, lambda x: coalesce(x::VARCHAR, 'null')), ', '), '') || ']' AS line FROM b
+"""
+
+
+def class_cogroup_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Teachers and scores of every class name on either side, written as
+    ``class===[teachers]====[scores]`` lines."""
+    out = _out(spark, out_dir, "class_cogroup_report")
+    classes, scores = _classes(spark, data_dir).select("class_name", "teacher_name"), _scores(spark, data_dir).select("class_name", "score")
+    grouped = keyed.cogroup(classes, scores, "class_name", "teacher_name", "score", left_out="teachers", right_out="scores")
+    name = F.coalesce("class_name", F.lit("null"))
+    line = F.concat(name, F.lit("==="), list_text("teachers"), F.lit("===="), list_text("scores"))
+    result = write_table(grouped.withColumn("line", line), f"{out}/table")
+    write_lines(result, "line", f"{out}/text")
+    return result
+
+
 SCORE_OUTLIERS_SQL = """
 WITH v AS (SELECT * FROM scores WHERE student_id IS NOT NULL AND class_name IS NOT NULL
            AND score BETWEEN 0 AND 100),

@@ -291,10 +291,10 @@ def word_count_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None
     out = _out(spark, out_dir, "word_count_roundtrip")
     counts = text.word_count(_lines(spark, data_dir))
     write_lines(counts, render("%s==%s", "word", "n"), f"{out}/text")
-    back = read_lines(spark, f"{out}/text")
+    back = spark.read.option("lineSep", "\n").text(f"{out}/text")  # words may hold other line ends
     return back.select(
-        F.regexp_extract("line", r"^(.*)==([0-9]+)$", 1).alias("word"),
-        F.regexp_extract("line", r"^(.*)==([0-9]+)$", 2).cast("long").alias("n"),
+        F.regexp_extract("value", r"(?s)\A(.*)==([0-9]+)\z", 1).alias("word"),
+        F.regexp_extract("value", r"(?s)\A(.*)==([0-9]+)\z", 2).cast("long").alias("n"),
     )
 
 
@@ -316,6 +316,30 @@ def approx_heavy_words(spark: SparkSession, data_dir: str, share: float = 0.01)
     return heavy_hitters(tokens, "word", share)
 
 
+SORTED_WORD_COUNT_SQL = f"""
+SELECT n, word, n || '==' || word AS line FROM ({WORD_COUNT_SQL.strip().rstrip(';')}) ORDER BY n DESC, word
+"""
+
+
+def sorted_word_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All words from most to least frequent, equal ones by code point, written as ``n==word`` lines."""
+    out = _out(spark, out_dir, "sorted_word_count")
+    counts = text.word_count(_lines(spark, data_dir)).select("n", "word", render("%s==%s", "n", "word").alias("line"))
+    ordered = write_table(counts.orderBy(F.desc("n"), "word"), f"{out}/table")
+    write_lines(ordered.orderBy(F.desc("n"), "word"), "line", f"{out}/text")
+    return ordered.orderBy(F.desc("n"), "word")
+
+
+def cached_word_count_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts of the whole text and of each file, both taken from one cached split."""
+    out = _out(spark, None, "cached_word_count_reuse")
+    split = text.words(_lines(spark, data_dir), keep=["file_name"])
+    with actions.cached(split) as tokens:
+        by_word = tokens.groupBy(F.lit("word").alias("kind"), F.col("word").alias("name")).agg(F.count("*").alias("n"))
+        by_file = tokens.groupBy(F.lit("file").alias("kind"), F.col("file_name").alias("name")).agg(F.count("*").alias("n"))
+        return write_table(by_word.unionByName(by_file), f"{out}/table")
+
+
 def textrank_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random-walk (PageRank) centrality of words over the undirected graph of words that
     stand next to each other in lines; edge weights count co-occurrences."""

@@ -95,3 +95,17 @@ def test_ranking_sort_splits_ties_with_a_second_key(spark, data_root):
     for line in plan.splitlines():
         if "rangepartitioning(" in line:
             assert "student_id" in line
+
+
+def test_word_counts_with_other_line_ends_come_back(spark, scratch_dir):
+    lines = ["a\u2028b c", "x\x85y", "p\rq c", "=="]  # made up: characters that some readers end lines at
+    spark.createDataFrame([("f", i, x) for i, x in enumerate(lines)], "file_name string, line_no int, line string").write.parquet(f"{scratch_dir}/text_lines.parquet")
+    got = {r.word: r.n for r in text.word_count_roundtrip(spark, scratch_dir).collect()}
+    assert got == Counter(w for x in lines for w in x.split(" "))
+
+
+def test_cached_word_counts_agree_with_plain_ones(spark, data_root):
+    path = os.path.join(data_root, "odd")
+    got = text.cached_word_count_reuse(spark, path).collect()
+    assert {r.name: r.n for r in got if r.kind == "word"} == {r.word: r.n for r in text.word_count(spark, path).collect()}
+    assert sum(r.n for r in got if r.kind == "file") == sum(r.n for r in got if r.kind == "word")

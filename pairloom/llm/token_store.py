@@ -51,7 +51,9 @@ def write_tokens(
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
 
     encoder = WordEncoder(model.value)
-    picked = rows.orderBy(F.xxhash64("id"), F.xxhash64("text")).limit(sample).select("text").collect()
+    place = F.xxhash64("id")
+    last = rows.select(place.alias("place")).orderBy("place").limit(sample).agg(F.max("place")).first()[0]
+    picked = rows.where(place <= last).select("text").limit(sample).collect() if last is not None else []
     dictionary = train_dictionary([encoder.ids(r["text"]) + end for r in picked])
     digest = hashlib.sha256(dictionary).hexdigest()
     spark.createDataFrame([(digest, bytearray(dictionary))], "digest string, dictionary binary").coalesce(1).write.parquet(f"{path}/dictionary")

@@ -3,16 +3,24 @@
 from __future__ import annotations
 
 import re
+import struct
 
-import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 #: Places where a text can be cut without changing its tokens: before a space between two other characters.
 CUT = re.compile(r"(?<=\S)(?= \S)")
-#: Words to remember; at 2^20 they take about 250 MB.
+#: The letters that stand for bytes in a byte-level vocabulary: printable ones for themselves, others from U+0100 on.
+PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_LETTERS = {b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
+#: Words to remember in each process; they take about 200 MB.
 REMEMBERED = 1 << 20
 
 
+def packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def read_model(path: str) -> str:
     """The tokenizer file as text, to send to tasks that can't read the path."""
     with open(path, encoding="utf-8") as file:
@@ -31,6 +39,7 @@ class WordEncoder:
 
     def __init__(self, model: str):
         self.tokenizer = Tokenizer.from_str(model)
+        self.byte_level = type(self.tokenizer.pre_tokenizer) is ByteLevel and self.tokenizer.normalizer is None
         self.alone: dict[str, bytes | None] = {}
         self.after_space: dict[str, bytes | None] = {}
         self.newline, self.marks = self.encode("\n"), {mark: self.encode(mark) for mark in ".,"}
@@ -43,7 +52,7 @@ class WordEncoder:
         return cls.kept[model]
 
     def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def _learn(self, words: list[str], known: dict[str, bytes | None], lead: str) -> None:
         """Remember the ids of words; None for those next to more white space, where no cut is."""
@@ -53,8 +62,13 @@ class WordEncoder:
         # a closing full stop or comma after a letter is a token of its own
         stems = {w: w[:-1] if w[-1:] in (".", ",") and w[-2:-1].isalpha() else w for w in words}
         new = [w for w in {*stems.values()} if w not in known and w and not w[0].isspace() and not w[-1].isspace()]
+        if self.byte_level:  # letters alone are one pre-token, which the model takes as it is
+            for w in filter(str.isalpha, new):
+                pieces = self.tokenizer.model.tokenize((lead + w).encode().decode("latin-1").translate(BYTE_LETTERS))
+                known[w] = packed([piece.id for piece in pieces])
+            new = [w for w in new if not w.isalpha()]
         for w, found in zip(new, self.tokenizer.encode_batch_fast([lead + w for w in new], add_special_tokens=False)):
-            known[w] = np.array(found.ids, "<u4").tobytes()
+            known[w] = packed(found.ids)
         for w, stem in stems.items():
             ids = known.get(stem)
             known[w] = ids if ids is None or w == stem else ids + self.marks[w[-1]]
@@ -62,8 +76,10 @@ class WordEncoder:
     def _known(self, text: str) -> bytes:
         alone, after_space, out = self.alone, self.after_space, []
         for line in text.split("\n"):
+            if not line:  # line feeds side by side have ids of their own
+                raise TypeError
             first, *words = line.split(" ")
-            out += (self.newline, alone[first])
+            out += (self.newline, alone[first] if first else b"")
             out += map(after_space.__getitem__, words)
         return b"".join(out[1:])
 

@@ -79,8 +79,8 @@ class LanguageFilter:
 def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", sample: int = 2000, least_share: float = 1e-5) -> LanguageFilter:
     """Fit the filters to labelled texts; rows without a text or a language are left out.
 
-    About ``sample`` texts of each language are read, picked by a hash of the text. A
-    language's filter holds the n-grams that make up at least ``least_share`` of all in its
+    About ``sample`` texts of each language are read, picked by a hash of the text; copies
+    count once, so a text repeated over and over can't crowd out the others. A language's filter holds the n-grams that make up at least ``least_share`` of all in its
     sample, so it has at most ``1 / least_share`` of them, however long the texts are.
     """
     spark = labelled.sparkSession
@@ -92,7 +92,7 @@ def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", s
     if not counts:
         return LanguageFilter.of({})
     share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, sample / n))))
-    picked = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.element_at(share, F.col("lang")) * (1 << 20))
+    picked = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.element_at(share, F.col("lang")) * (1 << 20)).distinct()
 
     def count(batches):
         for batch in batches:

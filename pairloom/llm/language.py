@@ -80,8 +80,9 @@ def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", s
     """Fit the filters to labelled texts; rows without a text or a language are left out.
 
     About ``sample`` texts of each language are read, picked by a hash of the text; copies
-    count once, so a text repeated over and over can't crowd out the others. A language's filter holds the n-grams that make up at least ``least_share`` of all in its
-    sample, so it has at most ``1 / least_share`` of them, however long the texts are.
+    count once, so a text repeated over and over can't crowd out the others. A language's
+    filter holds the n-grams that make up at least ``least_share`` of all in its sample, so
+    it has at most ``1 / least_share`` of them, however long the texts are.
     """
     spark = labelled.sparkSession
     ship_package(spark)

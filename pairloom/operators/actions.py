@@ -1,4 +1,4 @@
-"""Actions and sinks: counting, caching, per-row side effects, formatted text output."""
+"""Actions: counting, caching, storing rows for later steps, per-row side effects."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row
 
-from pairloom.functions.render import render
+from pairloom.workspace import shared_dir
 
 
 def count_rows(df: DataFrame) -> int:
@@ -31,9 +31,15 @@ def cached(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) ->
         stored.unpersist()
 
 
-def for_each(df: DataFrame, fn: Callable[[Row], None]) -> None:
-    """Run ``fn`` on every row on the executors (an action)."""
-    df.foreach(fn)
+def stored(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and drop its lineage.
+
+    Order and partitioning are kept, so several outputs can follow from one sort. The rows
+    are persisted first, so writing the checkpoint does not recompute them.
+    """
+    shared_dir(df.sparkSession)
+    with cached(df) as held:
+        return held.checkpoint(eager=True)
 
 
 def accumulate(df: DataFrame, amount: Callable[[Row], int]) -> tuple[int, int]:
@@ -53,8 +59,3 @@ def accumulate(df: DataFrame, amount: Callable[[Row], int]) -> tuple[int, int]:
 
     df.foreach(add)
     return rows.value, total.value
-
-
-def format_lines(df: DataFrame, template: str, *fields: str, name: str = "line") -> DataFrame:
-    """Append a text rendering of each row (``%s`` placeholders, nulls as ``null``)."""
-    return df.withColumn(name, render(template, *fields))

@@ -7,10 +7,8 @@ their cost does not depend on how many rows a hot key holds.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,52 +37,20 @@ def approx_quantiles(
     return out.select(*as_names(keys), *[F.col("__q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def _mg_reduce(table: pa.Table, k: int) -> pa.Table:
-    """Frequent-items (Misra-Gries) reduction to at most k counters: subtract the (k+1)-th
-    largest count from all counters and drop those that reach zero."""
-    if table.num_rows <= k:
-        return table
-    cut = pc.select_k_unstable(table, k + 1, sort_keys=[("count", "descending")])
-    t = pc.min(table.column("count").take(cut)).as_py()
-    kept = table.filter(pc.greater(table.column("count"), t))
-    return pa.table({"item": kept.column("item"), "count": pc.subtract(kept.column("count"), t)})
-
-
-def _summaries(column: str, k: int, item_type: pa.DataType):
-    schema = pa.schema([("item", item_type), ("count", pa.int64())])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        acc = pa.table({"item": pa.array([], item_type), "count": pa.array([], pa.int64())})
-        for batch in batches:
-            vc = pc.value_counts(batch.column(column))
-            part = pa.table({"item": vc.field("values"), "count": pc.cast(vc.field("counts"), pa.int64())})
-            acc = pa.concat_tables([acc, part])
-            if acc.num_rows > 8 * k:
-                acc = _mg_reduce(acc.group_by("item").aggregate([("count", "sum")]).rename_columns(["item", "count"]), k)
-        acc = _mg_reduce(acc.group_by("item").aggregate([("count", "sum")]).rename_columns(["item", "count"]), k)
-        yield from acc.cast(schema).combine_chunks().to_batches()
-
-    return run
-
-
 def heavy_hitters(df: DataFrame, column: str, share: float, *, error: float | None = None) -> DataFrame:
     """Values whose frequency is at least ``share`` of all rows, with estimated counts.
 
-    Each partition builds a frequent-items summary of k = ceil(1/error) counters from
-    vectorised per-batch value counts; summaries are summed per value after the exchange
-    (at most k rows per partition cross the network). Estimates undercount by at most
-    ``error`` x total, so every value at or above ``share`` is returned, none below
-    ``share - error``, and ``n_est`` is within ``error`` x total of the true count.
-    Default ``error`` is ``share / 10``. Null values are not counted as items.
+    Each task keeps a frequent-items sketch, and only sketches are exchanged. Estimates
+    exceed true counts by at most ``error`` x total, so every value at or above ``share`` is
+    returned and none below ``share - error``. Default ``error`` is ``share / 10``. Null
+    values are not counted as items.
     """
     error = error or share / 10
-    k = math.ceil(1 / error)
-    values = df.select(column).where(F.col(column).isNotNull())
-    total = values.count()
-    summaries = values.mapInArrow(_summaries(column, k, pa.string()), "item string, count bigint")
-    merged = summaries.groupBy("item").agg(F.sum("count").alias("n_est"))
-    keep = F.col("n_est") >= F.lit(max(total * (share - error), 1))
-    return merged.where(keep).select(F.col("item").alias(column), "n_est")
+    tracked = math.ceil(3 / error)  # the sketch errs by at most 2.7 / tracked of all rows
+    most = math.ceil(1 / (share - error))  # no more values can reach the share
+    top = df.where(F.col(column).isNotNull()).agg(F.call_function("approx_top_k", F.col(column), F.lit(most), F.lit(tracked)).alias("top"), F.count("*").alias("total"))
+    found = top.select("total", F.inline("top").alias("item", "n_est"))
+    return found.where(F.col("n_est") >= F.col("total") * share).select(F.col("item").alias(column), "n_est")
 
 
 def sampled_group_mean(

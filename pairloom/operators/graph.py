@@ -10,25 +10,31 @@ from __future__ import annotations
 import math
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairloom.workspace import shared_dir
+from pairloom.operators.actions import stored
+from pairloom.sources.files import write_table
+from pairloom.workspace import run_dir
 
+LINKS_PER_TASK = 200_000
 
-LINKS_PER_TASK = 50_000
 
+def stepping_session(spark: SparkSession, partitions: int) -> SparkSession:
+    """A session for loops over one stored table of links.
 
-def _cut(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and drop its lineage.
-
-    The rows are persisted first, so writing the checkpoint does not recompute them.
+    Adaptive execution forgets how a checkpoint is partitioned. Without it, and with as many
+    shuffle partitions as the links have, a step exchanges only what it joins to them.
     """
-    shared_dir(df.sparkSession)
-    held = df.persist(StorageLevel.MEMORY_AND_DISK)
-    cut = held.checkpoint(eager=True)
-    held.unpersist()
-    return cut
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    return session
+
+
+def placed(links: DataFrame, partitions: int, *keys: str) -> DataFrame:
+    """Store links partitioned and sorted by ``keys``, as joins on these need them."""
+    return stored(links.repartition(partitions, *keys).sortWithinPartitions(*keys))
 
 
 def bipartite_components(links: DataFrame, node: str, via: str) -> DataFrame:
@@ -38,23 +44,32 @@ def bipartite_components(links: DataFrame, node: str, via: str) -> DataFrame:
     ``node, component, component_size`` where component is the smallest node id of the
     component. Min-label propagation alternates node -> via -> node; it never builds
     node-to-node pairs, so a ``via`` value shared by many nodes costs one row per link.
+
+    The links are stored once by node and once by ``via``, there with the links of a very
+    common value cut into several pieces.
     """
-    edges = _cut(links.select(node, via).where(F.col(node).isNotNull() & F.col(via).isNotNull()).distinct())
-    labels = _cut(edges.select(node).distinct().withColumn("label", F.col(node)))
+    spark = links.sparkSession
+    folder = run_dir(spark, "components")
+    known = links.select(F.col(node).alias("node"), F.col(via).alias("via")).where("node is not null and via is not null")
+    total = write_table(known.distinct(), f"{folder}/links").count()
+    partitions = max(1, math.ceil(total / LINKS_PER_TASK))
+    edges = stepping_session(spark, partitions).read.parquet(f"{folder}/links")
+    pieces = stored(edges.groupBy("via").agg(F.ceil(F.count("*") * partitions / max(total, 1)).cast("int").alias("k")))
+    salted = edges.join(pieces, "via").select("node", "via", F.pmod(F.xxhash64("node"), "k").cast("int").alias("salt"))
+    by_node, by_via = placed(edges, partitions, "node"), placed(salted, partitions, "via", "salt")
+    labels = stored(by_node.select("node").distinct().withColumn("label", F.col("node")))
     while True:
-        via_label = edges.join(labels, node).groupBy(via).agg(F.min("label").alias("label"))
-        proposed = edges.join(via_label, via).groupBy(node).agg(F.min("label").alias("proposed"))
-        updated = labels.join(proposed, node, "left").select(
-            node, F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("label"),
-            (F.col("proposed") < F.col("label")).alias("__changed"),
-        )
-        updated = _cut(updated)
-        changed = updated.where(F.col("__changed")).count()
-        labels = updated.select(node, "label")
-        if changed == 0:
+        via_label = by_node.join(labels, "node").groupBy("via").agg(F.min("label").alias("proposed")).join(pieces, "via")
+        spread = via_label.select("via", F.explode(F.sequence(F.lit(0), F.col("k") - 1)).alias("salt"), "proposed")
+        proposed = by_via.join(spread, ["via", "salt"]).groupBy("node").agg(F.min("proposed").alias("proposed"))
+        updated = stored(labels.join(proposed, "node").select("node", F.least("label", "proposed").alias("label"), (F.col("proposed") < F.col("label")).alias("changed")))
+        labels = updated.select("node", "label")
+        if updated.where("changed").isEmpty():
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(node, F.col("label").alias("component"), "component_size")
+    found = labels.join(sizes, "label").select(F.col("node").alias(node), F.col("label").alias("component"), "component_size")
+    write_table(found, f"{folder}/components")
+    return spark.read.parquet(f"{folder}/components")
 
 
 def textrank(
@@ -81,8 +96,7 @@ def textrank(
     distribution and stops when a step changes the scores by less than ``tolerance`` in
     L1.
 
-    Each step is one join of the node vector with the edge list (pre-partitioned by
-    source, plus one self-loop per node that carries the node's own state) and one
+    Each step is one join of the node vector with the edge list (stored by source, plus one self-loop per node that carries the node's own state) and one
     aggregation per destination, so the vector appears once per step in the plan. The
     links of a node with more than an even per-task share are salted into several
     pieces, so a very common word does not put its whole neighbourhood in one task.
@@ -104,13 +118,11 @@ def textrank(
     n, total = totals["n"], totals["total"]
     if not n:
         return pairs.sparkSession.createDataFrame([], f"{node} string, score double")
-    # The edge list is read by every step, so its partition count is set from its size:
-    # at least LINKS_PER_TASK links per task, at most the configured shuffle parallelism.
+    # The edge list is read by every step, so its partition count is set from its size.
     # Hot nodes: a node with more links than an even share of one task is split into
     # k = ceil(fan / share) salted pieces, and its vector entry is sent to each piece.
     # At most `partitions` nodes can exceed the share, so the replication stays small.
-    parallelism = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partitions = max(1, min(parallelism, math.ceil(totals["links"] / LINKS_PER_TASK)))
+    partitions = max(1, math.ceil(totals["links"] / LINKS_PER_TASK))
     share = max(math.ceil(totals["links"] / partitions), 1)
     roots = degree.select(
         F.col("src").alias("node"), F.sqrt("deg").alias("sq"), F.ceil(F.col("fan") / F.lit(share)).cast("int").alias("k")
@@ -126,9 +138,15 @@ def textrank(
     loops = roots.select(
         F.col("node").alias("src"), F.lit(0).alias("salt"), F.col("node").alias("dst"), F.lit(0.0).alias("s"), F.lit(True).alias("own")
     )
-    # A checkpoint (not just a cache) keeps the edge list a single leaf in every step's plan.
-    edges = _cut(links.unionByName(loops).repartition(partitions, "src", "salt"))
-    setup = [undirected, degree]
+    spark = pairs.sparkSession
+    folder = run_dir(spark, "textrank")
+    write_table(links.unionByName(loops), f"{folder}/links")
+    write_table(roots, f"{folder}/nodes")
+    undirected.unpersist()
+    degree.unpersist()
+    session = stepping_session(spark, partitions)
+    edges = placed(session.read.parquet(f"{folder}/links"), partitions, "src", "salt")
+    roots = session.read.parquet(f"{folder}/nodes")
 
     d = damping
     base = (1.0 - d) / n
@@ -166,7 +184,7 @@ def textrank(
     start = roots.select(
         "node", "sq", "k", (F.col("sq") / F.lit(total)).alias("x"), F.lit(0.0).alias("r"), F.lit(0.0).alias("p")
     )
-    state = _cut(step_through(start, None)).drop("__change")
+    state = stored(step_through(start, None)).drop("__change")
     step, alpha = 1, 1.0
     while True:
         # A block of steps is one lazy chain (each step reads the previous vector once),
@@ -179,11 +197,10 @@ def textrank(
                 block = block.withColumn("p", F.col("r") + F.lit(beta) * F.col("p"))
             block = step_through(block.drop("__change"), alpha)
             step += 1
-        block = _cut(block)
+        block = stored(block)
         change = block.agg(F.sum("__change")).first()[0]
         state = block.drop("__change")
         if change < tolerance:
             break
-    for df in setup:
-        df.unpersist()
-    return state.select(F.col("node").alias(node), (F.col("x") * F.col("sq")).alias("score"))
+    write_table(state.select(F.col("node").alias(node), (F.col("x") * F.col("sq")).alias("score")), f"{folder}/scores")
+    return spark.read.parquet(f"{folder}/scores")

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pairloom.operators._cols import as_names
 
 _COUNT = "__n"
+#: Tasks that the ranks of one group can spread over.
+BANDS = 200
 
 
 def _expand(counted: Column) -> Column:
@@ -164,14 +166,24 @@ def rank_within(
     """Add ``out`` = 1 + number of rows of the same group with a strictly larger ``value``.
 
     Ties share a rank and leave gaps (SQL ``rank`` by ``value`` descending). Instead of a
-    window over all rows of a group, which puts a hot group in one task, the ranks are
-    computed over the histogram of distinct values per group and joined back on
-    (group, value). Rows with a null ``value`` get a null rank.
+    window over all rows of a group, which puts a hot group in one task, the distinct values
+    of each group are cut into ``BANDS`` bands of about equal size by approximate quantiles.
+    Ranks are counted inside each band, start after the bands above it, and are joined back
+    on (group, value). ``value`` is numeric; rows where it is null get a null rank.
     """
     groups = as_names(groups)
     hist = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias(_COUNT))
-    above = Window.partitionBy(*groups).orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = hist.select(
-        *groups, value, (F.coalesce(F.sum(_COUNT).over(above), F.lit(0)) + 1).cast("int").alias(out)
+    cuts = hist.groupBy(*groups).agg(F.percentile_approx(value, [i / BANDS for i in range(1, BANDS)], 10 * BANDS).alias("__cuts"))
+    band = F.size(F.filter("__cuts", lambda cut: cut > F.col(value))).alias("__band")
+    banded = join_by_key(hist, cuts, groups).select(*groups, value, _COUNT, band)
+    earlier = (Window.unboundedPreceding, -1)
+    bands_above = Window.partitionBy(*groups).orderBy("__band").rowsBetween(*earlier)
+    starts = banded.groupBy(*groups, "__band").agg(F.sum(_COUNT).alias(_COUNT)).select(
+        *groups, "__band", F.coalesce(F.sum(_COUNT).over(bands_above), F.lit(0)).alias("__start")
+    )
+    above = Window.partitionBy(*groups, "__band").orderBy(F.col(value).desc()).rowsBetween(*earlier)
+    placed = banded.select(*groups, "__band", value, F.coalesce(F.sum(_COUNT).over(above), F.lit(0)).alias("__above"))
+    ranks = join_by_key(placed, starts, [*groups, "__band"]).select(
+        *groups, value, (F.col("__start") + F.col("__above") + 1).cast("int").alias(out)
     )
     return join_by_key(df, ranks, [*groups, value], how="left")

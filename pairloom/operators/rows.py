@@ -1,7 +1,7 @@
-"""Row-wise operators: map, filter, flat map, key derivation and ungrouping.
+"""Row-wise operators: map, filter, flat map and ungrouping.
 
 All take native column expressions, so they stay inside whole-stage code generation and
-pipeline with the scan; none of them shuffles.
+pipeline with the scan; only ``repeat_counted`` shuffles.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairloom.operators._cols import as_col, as_names
+from pairloom.operators._cols import as_names
 
 
 def map_rows(df: DataFrame, expr: Column, name: str, *, keep: Sequence[str] = ()) -> DataFrame:
@@ -42,11 +42,20 @@ def flat_map(
     return df.select(*keep, F.explode(items).alias(name))
 
 
-def to_pairs(df: DataFrame, key: str | Column, value: str | Column) -> DataFrame:
-    """Derive a (key, value) pair from every row."""
-    return df.select(as_col(key).alias("key"), as_col(value).alias("value"))
-
-
 def ungroup(df: DataFrame, keys: str | Sequence[str], values: str, name: str) -> DataFrame:
     """Turn (key, list of values) back into one row per element, nulls included."""
     return df.select(*as_names(keys), F.explode(values).alias(name))
+
+
+def repeat_counted(df: DataFrame, columns: str | Sequence[str], count: str, *, piece: int = 10_000) -> DataFrame:
+    """One row of ``columns`` for each of the ``count`` times that a row stands for.
+
+    Large counts are cut into pieces that spread over all tasks before they are expanded,
+    so neither an array nor a task grows with the most frequent row.
+    """
+    columns = as_names(columns)
+    last = F.floor((F.col(count) - 1) / piece)
+    pieces = df.where(F.col(count) > 0).select(*columns, count, F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("__piece"))
+    times = F.least(F.lit(piece), F.col(count) - F.col("__piece") * piece).cast("int")
+    spread = pieces.repartition(*columns, "__piece")
+    return spread.select(*columns, F.explode(F.array_repeat(F.lit(0), times)).alias("__copy")).select(*columns)

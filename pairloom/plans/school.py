@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pairloom.functions.render import list_text, render
 from pairloom.operators import actions, keyed
 from pairloom.operators.custom import pair_with, reduce_with
-from pairloom.operators.rows import ungroup
+from pairloom.operators.rows import repeat_counted
 from pairloom.sources.files import read_table, write_lines, write_table
 from pairloom.workspace import run_dir, ship_package
 
@@ -107,9 +107,12 @@ UNGROUP_CLASS_SCORES_SQL = "SELECT class_name, score FROM scores"
 
 
 def ungroup_class_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group scores by class, then visit every element again: one row per score."""
-    grouped = keyed.group_by_key(_scores(spark, data_dir), "class_name", "score", out="scores", order=None)
-    return ungroup(grouped, "class_name", "scores", "score")
+    """Group scores by class, then visit every element again: one row per score.
+
+    A group is held as its distinct scores with their counts, not as one list.
+    """
+    groups = _scores(spark, data_dir).groupBy("class_name", "score").agg(F.count("*").alias("n"))
+    return repeat_counted(groups, ["class_name", "score"], "n")
 
 
 CLASS_SCORE_SORTED_LISTS_SQL = """
@@ -132,7 +135,7 @@ def score_ranking_desc(spark: SparkSession, data_dir: str, out_dir: str | None =
     in that order as ``score==student_id`` lines (part files follow the order)."""
     out = _out(spark, out_dir, "score_ranking_desc")
     pairs = _scores(spark, data_dir).select("score", "student_id")
-    ranked = keyed.sort_by_key(pairs, "score", ascending=False, tiebreak=["student_id"])
+    ranked = actions.stored(keyed.sort_by_key(pairs, "score", ascending=False, tiebreak=["student_id"]))
     write_lines(ranked, render("%s==%s", "score", "student_id"), f"{out}/text")
     return ranked
 
@@ -145,7 +148,7 @@ def score_ranking_asc(spark: SparkSession, data_dir: str, out_dir: str | None =
     ``score===student_id`` lines in order."""
     out = _out(spark, out_dir, "score_ranking_asc")
     pairs = _scores(spark, data_dir).select("score", "student_id")
-    ranked = keyed.sort_by_key(pairs, "score", ascending=True, tiebreak=["student_id"])
+    ranked = actions.stored(keyed.sort_by_key(pairs, "score", ascending=True, tiebreak=["student_id"]))
     write_lines(ranked, render("%s===%s", "score", "student_id"), f"{out}/text")
     return ranked
 
@@ -830,7 +833,7 @@ def score_ranking_with_names(spark: SparkSession, data_dir: str, out_dir: str |
     out = _out(spark, out_dir, "score_ranking_with_names")
     joined = _roster_join(spark, data_dir).select("score", "student_name")
     lines = joined.withColumn("line", render("%s===%s", "score", "student_name"))
-    ranked = keyed.sort_by_key(lines, "score", ascending=False, tiebreak=["student_name"])
+    ranked = actions.stored(keyed.sort_by_key(lines, "score", ascending=False, tiebreak=["student_name"]))
     write_lines(ranked, "line", f"{out}/text")
     return ranked
 

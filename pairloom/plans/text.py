@@ -310,8 +310,7 @@ def approx_distinct_words(spark: SparkSession, data_dir: str, rsd: float = 0.01)
 
 def approx_heavy_words(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """Words making up at least ``share`` of all word occurrences, with estimated counts
-    (mergeable frequent-items summaries; no full word count is shuffled)."""
-    ship_package(spark)
+    (mergeable frequent-items sketches; no full word count is shuffled)."""
     tokens = text.words(_lines(spark, data_dir))
     return heavy_hitters(tokens, "word", share)
 

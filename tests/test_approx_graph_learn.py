@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pairloom.operators.approx import approx_quantiles, heavy_hitters
 from pairloom.operators.graph import bipartite_components, textrank
 from pairloom.plans import learn, school, text
-from pairloom.workspace import ship_package
+from pairloom.workspace import run_dir
 
 
 @pytest.fixture(scope="module")
@@ -24,7 +24,6 @@ def _words(spark, sf):
 
 
 def test_heavy_words_bounds(spark, sf):
-    ship_package(spark)
     words = _words(spark, sf)
     exact, total = Counter(words), len(words)
     got = {r.word: r.n_est for r in text.approx_heavy_words(spark, sf).collect()}
@@ -38,7 +37,6 @@ def test_heavy_words_bounds(spark, sf):
 
 
 def test_heavy_hitters_with_skewed_small_input(spark):
-    ship_package(spark)
     items = ["hot"] * 400 + ["warm"] * 40 + [f"cold{i}" for i in range(560)]
     df = spark.createDataFrame([(x,) for x in items], "word string").repartition(4)
     got = {r.word: r.n_est for r in heavy_hitters(df, "word", 0.03, error=0.005).collect()}
@@ -151,26 +149,41 @@ def test_textrank_solves_the_linear_system(spark):
     assert sum(got.values()) == pytest.approx(1.0, abs=1e-9)
 
 
-def test_kmeans_assigns_nearest_centre(spark, sf):
-    out = learn.student_score_kmeans(spark, sf, k=3).collect()
-    assert len({r.student_id for r in out}) == len(out)
-    assert {r.cluster for r in out} <= {0, 1, 2} and all(r.distance >= 0 for r in out)
-
-
-def test_regression_beats_mean_on_held_out_students(spark, sf):
-    rows = learn.final_score_regression(spark, sf).collect()
-    train = [r.final_score for r in rows if r.split == "train"]
+@pytest.fixture(scope="module")
+def school_with_a_pattern(spark):
+    """Made-up marks: three levels of students, whose final follows their midterm."""
+    folder, draw, exams = run_dir(spark, "test"), np.random.default_rng(3), school.EXAMS
+    marks = {i: np.clip(draw.normal((15, 50, 85)[i % 3], 4, len(exams)), 0, 100).round() for i in range(300)}
+    for m in marks.values():
+        m[exams.index("final")] = np.clip(m[exams.index("midterm")] + draw.integers(-2, 3), 0, 100)
+    rows = [(i, "c", exam, int(x)) for i, m in marks.items() for exam, x in zip(exams, m)]
+    spark.createDataFrame(rows, "student_id long, class_name string, exam string, score int").write.parquet(f"{folder}/scores.parquet")
+    spark.createDataFrame([(i, "c") for i in marks], "student_id long, class_name string").write.parquet(f"{folder}/students.parquet")
+    return folder, marks
+
+
+def test_kmeans_assigns_nearest_centre(spark, school_with_a_pattern):
+    folder, marks = school_with_a_pattern
+    out = {r.student_id: r for r in learn.student_score_kmeans(spark, folder, k=3).collect()}
+    assert set(out) == set(marks) and {r.cluster for r in out.values()} == {0, 1, 2}
+    centres = [np.mean([marks[i] for i, r in out.items() if r.cluster == c], axis=0) for c in range(3)]
+    for i, r in out.items():
+        distances = [np.linalg.norm(marks[i] - c) for c in centres]
+        assert r.cluster == int(np.argmin(distances))
+        assert r.distance == pytest.approx(min(distances), abs=0.1)
+
+
+def test_regression_learns_the_pattern(spark, school_with_a_pattern):
+    rows = learn.final_score_regression(spark, school_with_a_pattern[0]).collect()
     test = [r for r in rows if r.split == "test"]
-    mean = sum(train) / len(train)
-    rmse_model = math.sqrt(sum((r.final_score - r.predicted) ** 2 for r in test) / len(test))
-    rmse_mean = math.sqrt(sum((r.final_score - mean) ** 2 for r in test) / len(test))
-    assert rmse_model <= rmse_mean * 1.02
+    mean = np.mean([r.final_score for r in rows if r.split == "train"])
+    error = math.sqrt(np.mean([(r.final_score - r.predicted) ** 2 for r in test]))
+    assert error < 0.2 * math.sqrt(np.mean([(r.final_score - mean) ** 2 for r in test]))
 
 
-def test_classifier_at_least_majority_accuracy_on_held_out(spark, sf):
-    rows = learn.final_pass_classifier(spark, sf).collect()
+def test_classifier_learns_the_pattern(spark, school_with_a_pattern):
+    rows = learn.final_pass_classifier(spark, school_with_a_pattern[0]).collect()
     test = [r for r in rows if r.split == "test"]
-    majority = max(sum(r.passed for r in test), sum(not r.passed for r in test)) / len(test)
-    accuracy = sum(r.passed == r.predicted for r in test) / len(test)
-    assert accuracy >= majority - 0.02
+    share = np.mean([r.passed for r in test])
+    assert np.mean([r.passed == r.predicted for r in test]) > max(share, 1 - share) + 0.2
     assert all(0.0 <= r.probability <= 1.0 for r in rows)

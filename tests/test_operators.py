@@ -182,6 +182,12 @@ def test_ungroup_undoes_group(spark):
     assert bag(back) == Counter(pairs)
 
 
+def test_counted_rows_repeat_in_pieces(spark):
+    counted = spark.createDataFrame([("a", 1, 7), ("a", None, 1), (None, 2, 3), ("b", 5, 0)], "key string, value int, n long")
+    back = rows.repeat_counted(counted, ["key", "value"], "n", piece=3)
+    assert bag(back) == Counter({("a", 1): 7, ("a", None): 1, (None, 2): 3})
+
+
 def test_join_equals_exploded_cogroup(spark, odd_sides):
     left, right = odd_sides
     cg = keyed.cogroup(left, right, "key", "value", "score")
@@ -193,6 +199,7 @@ def test_join_equals_exploded_cogroup(spark, odd_sides):
 
 def test_rank_within_matches_brute_force(spark):
     data = [("c1", i, t) for i, t in enumerate([50, 70, 70, 20, 90, 70])] + [("c2", 100, 5), ("c2", 101, 5)]
+    data += [("c3", i, i * i % 1009) for i in range(1500)]
     df = spark.createDataFrame(data, "g string, id int, total long")
     got = {(r.g, r.id): r.rank for r in keyed.rank_within(df, "g", "total").collect()}
     for g, i, t in data:

@@ -1,6 +1,7 @@
 """Every job that has SQL beside it, compared with DuckDB on the small odd-rows
 copy of the tables (nulls, repeats, repeated keys) and on sf0.001; plus plan shapes."""
 
+import glob
 import os
 import unicodedata
 from collections import Counter
@@ -8,6 +9,7 @@ from collections import Counter
 import pytest
 import regex
 
+from pairloom.operators import graph, keyed
 from pairloom.plans import numbers, school, text
 from tests.sqlcheck import assert_matches_sql
 
@@ -89,7 +91,8 @@ def test_group_lists_shuffle_counts_not_rows(spark, data_root):
 
 
 def test_ranking_sort_splits_ties_with_a_second_key(spark, data_root):
-    plan = _plan(school.score_ranking_desc(spark, os.path.join(data_root, "sf0.01")))
+    pairs = spark.read.parquet(os.path.join(data_root, "sf0.01", "scores.parquet")).select("score", "student_id")
+    plan = _plan(keyed.sort_by_key(pairs, "score", ascending=False, tiebreak=["student_id"]))
     sort = next(line for line in plan.splitlines() if "Sort [score" in line)
     assert "student_id" in sort and "ASC NULLS FIRST" in sort
     for line in plan.splitlines():
@@ -97,6 +100,27 @@ def test_ranking_sort_splits_ties_with_a_second_key(spark, data_root):
             assert "student_id" in line
 
 
+@pytest.mark.parametrize("job, mark, descending", [("score_ranking_desc", "==", True), ("score_ranking_asc", "===", False), ("score_ranking_with_names", "===", True)])
+def test_ranking_rows_and_text_follow_one_sort(spark, data_root, scratch_dir, job, mark, descending):
+    ranked = getattr(school, job)(spark, os.path.join(data_root, "sf0.001"), scratch_dir)
+    assert "Sort" not in _plan(ranked)
+    rows = [tuple("null" if x is None else str(x) for x in r[:2]) for r in ranked.collect()]
+    lines = [r.value for part in sorted(glob.glob(f"{scratch_dir}/text/part-*")) for r in spark.read.text(part).collect()]
+    assert lines == [mark.join(r) for r in rows]
+    scores = [-1000 if score == "null" else int(score) for score, _ in rows]
+    assert scores == sorted(scores, reverse=descending)
+
+
+def test_graph_steps_exchange_no_stored_links(spark):
+    session = graph.stepping_session(spark, 3)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    links = session.range(100).selectExpr("id % 10 as src", "id as dst")
+    edges = graph.placed(links, 3, "src")
+    vector = session.range(10).selectExpr("id as src", "1.0 as v")
+    plan = _plan(edges.join(vector, "src"))
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.count("Sort [") == 1
+
+
 def test_word_counts_with_other_line_ends_come_back(spark, scratch_dir):
     lines = ["a\u2028b c", "x\x85y", "p\rq c", "=="]  # made up: characters that some readers end lines at
     spark.createDataFrame([("f", i, x) for i, x in enumerate(lines)], "file_name string, line_no int, line string").write.parquet(f"{scratch_dir}/text_lines.parquet")

@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import re
+import string
 import struct
+from collections.abc import Callable
 
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 #: Places where a text can be cut without changing its tokens: before a space between two other characters.
 CUT = re.compile(r"(?<=\S)(?= \S)")
-#: The letters that stand for bytes in a byte-level vocabulary: printable ones for themselves, others from U+0100 on.
+#: Printable bytes stand for themselves in a byte-level vocabulary, and letters from U+0100 on for the others.
 PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 BYTE_LETTERS = {b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
-#: Words to remember in each process; they take about 200 MB.
-REMEMBERED = 1 << 20
+#: ASCII marks that a byte-level tokenizer parts from the letters before them; an apostrophe may stay with some.
+MARKS = "".join(c for c in string.punctuation if c != "'")
+#: Words to remember in each process, and the characters of the longest; they take about 200 MB.
+REMEMBERED, LONGEST = 1 << 20, 40
 
 
 def packed(ids: list[int]) -> bytes:
@@ -27,6 +31,33 @@ def read_model(path: str) -> str:
         return file.read()
 
 
+class Words(dict):
+    """Ids of words, found when first asked for."""
+
+    def __init__(self, encode: Callable[[str], bytes | None]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, word: str) -> bytes | None:
+        ids = self.encode(word)
+        if len(word) <= LONGEST:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[word] = ids
+        return ids
+
+
+class Spelling(dict):
+    """Characters as a byte-level vocabulary writes their UTF-8 bytes."""
+
+    def __missing__(self, char: str) -> str:
+        self[char] = spelled = "".join(BYTE_LETTERS.get(byte, chr(byte)) for byte in char.encode())
+        return spelled
+
+
+SPELLED = Spelling()
+
+
 class WordEncoder:
     """Token ids of whole texts, put together from the ids of their words.
 
@@ -39,10 +70,11 @@ class WordEncoder:
 
     def __init__(self, model: str):
         self.tokenizer = Tokenizer.from_str(model)
+        self.merge = self.tokenizer.model.tokenize
         self.byte_level = type(self.tokenizer.pre_tokenizer) is ByteLevel and self.tokenizer.normalizer is None
-        self.alone: dict[str, bytes | None] = {}
-        self.after_space: dict[str, bytes | None] = {}
-        self.newline, self.marks = self.encode("\n"), {mark: self.encode(mark) for mark in ".,"}
+        self.alone = Words(lambda word: self._word("", word))
+        self.after_space = Words(lambda word: self._word(" ", word))
+        self.newline = self.encode("\n")
 
     @classmethod
     def of(cls, model: str) -> WordEncoder:
@@ -54,46 +86,27 @@ class WordEncoder:
     def encode(self, text: str) -> bytes:
         return packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def _learn(self, words: list[str], known: dict[str, bytes | None], lead: str) -> None:
-        """Remember the ids of words; None for those next to more white space, where no cut is."""
-        if len(known) > REMEMBERED:
-            known.clear()
-        words = [w for w in words if w not in known]
-        # a closing full stop or comma after a letter is a token of its own
-        stems = {w: w[:-1] if w[-1:] in (".", ",") and w[-2:-1].isalpha() else w for w in words}
-        new = [w for w in {*stems.values()} if w not in known and w and not w[0].isspace() and not w[-1].isspace()]
-        if self.byte_level:  # letters alone are one pre-token, which the model takes as it is
-            for w in filter(str.isalpha, new):
-                pieces = self.tokenizer.model.tokenize((lead + w).encode().decode("latin-1").translate(BYTE_LETTERS))
-                known[w] = packed([piece.id for piece in pieces])
-            new = [w for w in new if not w.isalpha()]
-        for w, found in zip(new, self.tokenizer.encode_batch_fast([lead + w for w in new], add_special_tokens=False)):
-            known[w] = packed(found.ids)
-        for w, stem in stems.items():
-            ids = known.get(stem)
-            known[w] = ids if ids is None or w == stem else ids + self.marks[w[-1]]
-
-    def _known(self, text: str) -> bytes:
-        alone, after_space, out = self.alone, self.after_space, []
-        for line in text.split("\n"):
-            if not line:  # line feeds side by side have ids of their own
-                raise TypeError
-            first, *words = line.split(" ")
-            out += (self.newline, alone[first] if first else b"")
-            out += map(after_space.__getitem__, words)
-        return b"".join(out[1:])
+    def _word(self, lead: str, word: str) -> bytes | None:
+        """Ids of a word; None if it is next to more white space, where no cut is."""
+        if not word or word[0].isspace() or word[-1].isspace():
+            return None
+        letters = word.rstrip(MARKS)
+        if not (self.byte_level and letters.isalpha()):
+            return self.encode(lead + word)
+        # letters are one pre-token, which the model takes as it is, and the marks after them another
+        spelled = letters if letters.isascii() else "".join(map(SPELLED.__getitem__, letters))
+        ids = packed([piece.id for piece in self.merge(SPELLED[lead] + spelled)])
+        return ids if len(letters) == len(word) else ids + self.alone[word[len(letters) :]]
 
     def ids(self, text: str) -> bytes:
         """Ids of a whole text."""
+        alone, after_space, out = self.alone, self.after_space, []
         try:
-            return self._known(text)
-        except KeyError:  # a new word
-            lines = [line.split(" ") for line in text.split("\n")]
-            self._learn([words[0] for words in lines], self.alone, "")
-            self._learn([w for words in lines for w in words[1:]], self.after_space, " ")
+            for line in text.split("\n"):
+                first, *words = line.split(" ")
+                # line feeds side by side have ids of their own
+                out += (self.newline, alone[first] if first else b"" if words else None)
+                out += map(after_space.__getitem__, words)
+            return b"".join(out[1:])
         except TypeError:  # white space beside white space: no word there has ids of its own
-            pass
-        try:
-            return self._known(text)
-        except TypeError:
-            return b"".join(self.after_space.get(p[1:]) or self.encode(p) if p[0] == " " else self.encode(p) for p in CUT.split(text) if p)
+            return b"".join((after_space[p[1:]] if p[0] == " " else None) or self.encode(p) for p in CUT.split(text) if p)

@@ -50,7 +50,7 @@ class MatchedModels:
 
 
 def counted(texts: DataFrame, text_col: str, keys, kind: str) -> DataFrame:
-    """How often each key that ``keys`` gets from the words of a text occurs in all texts."""
+    """How often each key that ``keys`` gets from the words of a text occurs, for each batch of texts."""
 
     def count(batches):
         for batch in batches:
@@ -61,7 +61,7 @@ def counted(texts: DataFrame, text_col: str, keys, kind: str) -> DataFrame:
             yield pa.record_batch({"key": key, "n": pa.array(found.values(), pa.int64())})
 
     rows = texts.select(F.col(text_col).cast("binary").alias("text"))
-    return rows.mapInArrow(count, f"key {kind}, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return rows.mapInArrow(count, f"key {kind}, n long")
 
 
 def fit(target: DataFrame, background: DataFrame, text_col: str = "text", word_share: float = 2e-5, pair_share: float = 2e-6) -> MatchedModels:

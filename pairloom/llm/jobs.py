@@ -72,7 +72,7 @@ def lm_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """How much more every document is like those labelled as good than like all documents."""
     docs = read_table(spark, folder, "documents")
     good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id")
-    target = written(docs.join(good, "doc_id", "left_semi").select("text"), "target_texts")
+    target = written(docs.join(good, "doc_id", "left_semi").select("text"), "target_texts", compression="zstd")
     return lm.score(docs, lm.fit(target, docs))
 
 

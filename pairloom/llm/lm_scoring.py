@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections import Counter
+import uuid
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,89 +16,145 @@ from pairloom.workspace import ship_package
 
 #: Weight of the bigram estimate; the rest goes to the word's own.
 BIGRAM_WEIGHT = 0.7
+#: Bytes of text for each part that the keys of words and bigrams are dealt into.
+PART_BYTES = 64 << 20
+#: Odd multiplier that tells the first word of a bigram from the second.
+FIRST = np.uint64(0x9E3779B97F4A7C15)
 
 
 def words_of(text: bytes | None) -> list[bytes]:
     return (text or b"").lower().split()
 
 
-@dataclass
-class MatchedModels:
-    """Bigram models of a target and a background corpus over one vocabulary; 0 is any other word."""
+def pairs_of(words: np.ndarray) -> np.ndarray:
+    return words[:-1] * FIRST + words[1:] | np.uint64(1)
 
-    vocabulary: dict[bytes, int]
-    pairs: np.ndarray  # sorted codes of the bigrams that both models know
-    word_losses: np.ndarray  # (2, words), in nats: target, background
-    pair_losses: np.ndarray  # (2, pairs)
 
-    def ids(self, words: list[bytes]) -> np.ndarray:
-        get = self.vocabulary.get
-        return np.fromiter((get(w, 0) for w in words), np.int64, len(words))
+def keys_of(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
+    """64-bit keys of the words of each text, all even, and the sorted keys of all words and bigrams, which are odd."""
+    hashed = xxhash.xxh3_64_intdigest
+    found = [np.fromiter(map(hashed, words_of(t.as_py())), np.uint64) & ~np.uint64(1) for t in texts]
+    every = np.zeros(2 * sum(map(len, found)), np.uint64)
+    end = 0
+    for words in found:
+        for keys in (words, pairs_of(words)):
+            every[end : end + len(keys)] = keys
+            end += len(keys)
+    every = every[:end]
+    every.sort()
+    return found, every
 
-    def codes(self, ids: np.ndarray) -> np.ndarray:
-        return ids[:-1] * (len(self.vocabulary) + 1) + ids[1:]
 
-    def losses(self, words: list[bytes]) -> np.ndarray:
-        """Loss of every word under both models, as two rows."""
-        ids = self.ids(words)
-        out = self.word_losses[:, ids]
-        if len(self.pairs) and len(ids) > 1:
-            codes = self.codes(ids)
-            at = np.minimum(np.searchsorted(self.pairs, codes), len(self.pairs) - 1)
-            known = self.pairs[at] == codes
-            out[:, 1:] = np.where(known, self.pair_losses[:, at], out[:, 1:] - np.log(1 - BIGRAM_WEIGHT))
-        return out
+def firsts(every: np.ndarray) -> np.ndarray:
+    """Where each distinct key starts in a sorted list."""
+    return np.flatnonzero(np.concatenate([np.ones(min(1, len(every)), bool), every[1:] != every[:-1]]))
 
 
-def counted(texts: DataFrame, text_col: str, keys, kind: str) -> DataFrame:
-    """How often each key that ``keys`` gets from the words of a text occurs, for each batch of texts."""
+def packed(numbers: np.ndarray) -> bytes:
+    """64-bit integers as compressed bytes, those of equal weight side by side."""
+    planes = np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(numbers).to_bytes(8, "little") + (pa.compress(planes, "zstd", asbytes=True) if planes else b"")
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    n = int.from_bytes(data[:8], "little")
+    planes = pa.decompress(data[8:], 8 * n, "zstd", asbytes=True) if n else b""
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, n).T).view(np.uint64).reshape(n)
 
-    def count(batches):
-        for batch in batches:
-            found: Counter = Counter()
-            for text in batch["text"]:
-                found.update(keys(words_of(text.as_py())))
-            key = pa.array(found.keys(), pa.binary() if kind == "binary" else pa.int64())
-            yield pa.record_batch({"key": key, "n": pa.array(found.values(), pa.int64())})
 
-    rows = texts.select(F.col(text_col).cast("binary").alias("text"))
-    return rows.mapInArrow(count, f"key {kind}, n long")
+def packed_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys by their steps, which are shorter."""
+    return packed(np.diff(keys, prepend=np.uint64(0)))
 
 
-def fit(target: DataFrame, background: DataFrame, text_col: str = "text", word_share: float = 2e-5, pair_share: float = 2e-6) -> MatchedModels:
-    """Count all words and bigrams of both corpora and fit the two models.
+def unpacked_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(unpacked(data), dtype=np.uint64)
+
+
+def slices(keys: np.ndarray, parts: int):
+    """The non-empty stretches of sorted keys that fall into each part of the key space."""
+    starts = np.array([i * (1 << 64) // parts for i in range(parts)], np.uint64)
+    ends = [*np.searchsorted(keys, starts).tolist(), len(keys)]
+    return [(i, slice(a, b)) for i, (a, b) in enumerate(zip(ends, ends[1:])) if a < b]
+
+
+@dataclass
+class MatchedModels:
+    """Counts of every word and bigram of a target and a background corpus, stored by parts of the key space."""
 
-    The vocabulary is every word that makes up at least ``word_share`` of the background's
-    words, and bigrams count one by one from ``pair_share`` of the pairs on, so the models
-    have at most ``1 / word_share`` words and ``1 / pair_share`` bigrams of each corpus,
-    however large these are. Both smooth alike.
+    counts: DataFrame  # part, keys, target, background
+    parts: int
+    totals: np.ndarray  # words of the target and of the background
+    vocabulary: int  # distinct words of both
+
+
+def counted(texts: DataFrame, text_col: str, side: int, parts: int) -> DataFrame:
+    """How often each word and bigram occurs in each batch of texts, by parts of the key space."""
+
+    def count(batches):
+        for batch in batches:
+            every = keys_of(batch["text"])[1]
+            starts = firsts(every)
+            keys, n = every[starts], np.diff(starts, append=len(every))
+            rows = [{"part": i, "side": side, "keys": packed_keys(keys[s]), "n": packed(n[s])} for i, s in slices(keys, parts)]
+            yield pa.RecordBatch.from_pylist(rows, pa.schema({"part": pa.int32(), "side": pa.int32(), "keys": pa.binary(), "n": pa.binary()}))
+
+    return texts.select(F.col(text_col).cast("binary").alias("text")).mapInArrow(count, "part int, side int, keys binary, n binary")
+
+
+def summed(rows: pa.Table) -> pa.Table:
+    """Add up the counts of one part of the key space."""
+    keys = [unpacked_keys(k.as_py()) for k in rows["keys"]]
+    every = np.unique(np.concatenate(keys))
+    sums = np.zeros((2, len(every)), np.int64)
+    for side, own, n in zip(rows["side"].to_pylist(), keys, rows["n"]):
+        sums[side, np.searchsorted(every, own)] += unpacked(n.as_py()).astype(np.int64)
+    words = every & np.uint64(1) == 0
+    target, background = sums[:, words].sum(axis=1).tolist()
+    row = {"part": rows["part"][0].as_py(), "keys": packed_keys(every), "target": packed(sums[0]), "background": packed(sums[1])}
+    row |= {"words": int(words.sum()), "target_words": target, "background_words": background}
+    kinds = [pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
+    return pa.Table.from_pylist([row], pa.schema(list(zip(row, kinds))))
+
+
+def fit(target: DataFrame, background: DataFrame, text_col: str = "text") -> MatchedModels:
+    """Count every word and bigram of both corpora, however rare, for two models that smooth alike.
+
+    Words and bigrams go by 64-bit hashes. The counts stay in a stored table, in parts that
+    grow in number with the corpora, so no task and no process holds a whole model.
     """
     ship_package(background.sparkSession)
-
-    def both(keys, kind: str) -> DataFrame:
-        a, b = (counted(texts, text_col, keys, kind) for texts in (target, background))
-        sides = a.select("key", F.col("n").alias("target"), F.lit(0).alias("background")).unionAll(b.select("key", F.lit(0), "n"))
-        return written(sides.groupBy("key").agg(F.sum("target").alias("target"), F.sum("background").alias("background")), "corpus_counts")
-
-    words = both(lambda words: words, "binary")
-    totals = np.array(words.agg(F.sum("target"), F.sum("background")).first(), np.float64)
-    totals = np.nan_to_num(totals)
-    frequent = words.where(F.col("background") >= totals[1] * word_share).orderBy("key").toPandas()
-    models = MatchedModels({bytes(w): i + 1 for i, w in enumerate(frequent["key"])}, np.zeros(0, np.int64), np.zeros((2, 0)), np.zeros((2, 0)))
-    counts = np.zeros((2, len(frequent) + 1))
-    counts[:, 1:] = frequent[["target", "background"]].to_numpy(np.float64).T
-    counts[:, 0] = totals - counts.sum(axis=1)
-    chances = (counts + 1) / (counts.sum(axis=1, keepdims=True) + counts.shape[1])
-    models.word_losses = -np.log(chances)
-
-    lookup = background.sparkSession.sparkContext.broadcast(models)
-    pairs = both(lambda words: lookup.value.codes(lookup.value.ids(words)).tolist(), "long")
-    kept = pairs.where((F.col("target") >= max(2.0, totals[0] * pair_share)) | (F.col("background") >= max(2.0, totals[1] * pair_share))).orderBy("key").toPandas()
-    models.pairs = kept["key"].to_numpy(np.int64)
-    first, second = np.divmod(models.pairs, counts.shape[1])
-    seen = kept[["target", "background"]].to_numpy(np.float64).T
-    models.pair_losses = -np.log(BIGRAM_WEIGHT * seen / np.maximum(counts[:, first], 1) + (1 - BIGRAM_WEIGHT) * chances[:, second])
-    return models
+    size = F.coalesce(F.sum(F.octet_length(text_col)), F.lit(0))
+    parts = 1 + sum(texts.agg(size).first()[0] for texts in (target, background)) // PART_BYTES
+    sides = counted(target, text_col, 0, parts).unionAll(counted(background, text_col, 1, parts))
+    fields = "part int, keys binary, target binary, background binary, words long, target_words long, background_words long"
+    counts = written(sides.groupBy("part").applyInArrow(summed, fields), "corpus_counts")
+    words, *totals = (n or 0 for n in counts.agg(F.sum("words"), F.sum("target_words"), F.sum("background_words")).first())
+    return MatchedModels(counts.select("part", "keys", "target", "background"), parts, np.array(totals, np.float64), words)
+
+
+def looked_up(asked: pa.Table, known: pa.Table) -> pa.Table:
+    """Counts, in both corpora, of the keys that each pack of documents asks for; 0 if unknown."""
+    keys = unpacked_keys(known["keys"][0].as_py()) if len(known) else np.zeros(0, np.uint64)
+    sides = {side: np.append(unpacked(known[side][0].as_py()) if len(known) else keys, np.uint64(0)) for side in ("target", "background")}
+    out = {"target": [], "background": []}
+    for own in asked["keys"]:
+        own = unpacked_keys(own.as_py())
+        at = np.searchsorted(keys, own)
+        at[np.append(keys, np.uint64(0))[at] != own] = len(keys)
+        for side, counts in sides.items():
+            out[side].append(packed(counts[at]))
+    return pa.table({"pack": asked["pack"], "part": asked["part"], **{side: pa.array(x, pa.binary()) for side, x in out.items()}})
+
+
+def losses(words: np.ndarray, keys: np.ndarray, counts: np.ndarray, models: tuple[np.ndarray, int]) -> np.ndarray:
+    """Loss of every word of a text, in nats, under both models, as two rows; ``counts`` are those of the sorted ``keys``."""
+    totals, vocabulary = models
+    seen = counts[:, np.searchsorted(keys, words)].astype(np.float64)
+    chances = (seen + 1) / (totals[:, None] + vocabulary + 1)
+    both = counts[:, np.searchsorted(keys, pairs_of(words))]
+    chances[:, 1:] = BIGRAM_WEIGHT * both / np.maximum(seen[:, :-1], 1) + (1 - BIGRAM_WEIGHT) * chances[:, 1:]
+    return -np.log(chances)
 
 
 def score(docs: DataFrame, models: MatchedModels, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -107,18 +164,44 @@ def score(docs: DataFrame, models: MatchedModels, id_col: str = "doc_id", text_c
     ``background_loss`` (mean nats a word) and ``score``, the background's loss less the
     target's: the higher, the more a text is like the target. Texts that are null or have
     no word get null losses and score. Other columns are ignored.
+
+    Documents are stored in packs. Each pack asks the parts of the models for the counts of
+    its distinct words and bigrams, so a common word is asked for once a pack.
     """
     ship_package(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-    kind = pa.struct({"n_tokens": pa.int64(), "target_loss": pa.float64(), "background_loss": pa.float64(), "score": pa.float64()})
-
-    def scored(texts: pa.Array) -> pa.Array:
-        out = []
-        for text in texts:
-            words = words_of(text.as_py())
-            target, background = shared.value.losses(words).mean(axis=1).tolist() if words else (None, None)
-            out.append({"n_tokens": len(words), "target_loss": target, "background_loss": background, "score": background - target if words else None})
-        return pa.array(out, kind)
-
-    fields = "struct<n_tokens: long, target_loss: double, background_loss: double, score: double>"
-    return docs.select(F.col(id_col), F.arrow_udf(scored, fields)(F.col(text_col).cast("binary")).alias("s")).select(id_col, "s.*")
+    parts, sizes = models.parts, (models.totals, models.vocabulary)
+
+    def pack(batches):
+        for batch in batches:
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                stream.write_batch(batch)
+            yield pa.record_batch({"pack": pa.array([uuid.uuid4().hex]), "docs": pa.array([sink.getvalue().to_pybytes()], pa.binary())})
+
+    def ask(batches):
+        for batch in batches:
+            for name, docs in zip(batch["pack"].to_pylist(), batch["docs"]):
+                every = keys_of(pa.ipc.open_stream(docs.as_buffer()).read_all()["text"])[1]
+                keys = every[firsts(every)]
+                rows = [{"pack": name, "part": i, "keys": packed_keys(keys[s])} for i, s in slices(keys, parts)]
+                yield pa.RecordBatch.from_pylist(rows, pa.schema({"pack": pa.string(), "part": pa.int32(), "keys": pa.binary()}))
+
+    def scored(pack: pa.Table, found: pa.Table) -> pa.Table:
+        docs = pa.ipc.open_stream(pack["docs"][0].as_buffer()).read_all()
+        words, every = keys_of(docs["text"])
+        keys, found = every[firsts(every)], found.sort_by("part")
+        none = np.zeros(0, np.uint64)
+        counts = np.stack([np.concatenate([none, *(unpacked(x.as_py()) for x in found[side])]) for side in ("target", "background")])
+        means = [losses(own, keys, counts, sizes).mean(axis=1).tolist() if len(own) else (None, None) for own in words]
+        columns = [[a for a, _ in means], [b for _, b in means], [None if a is None else b - a for a, b in means]]
+        lengths = pa.array(map(len, words), pa.int64())
+        return pa.table([docs["id"], lengths, *(pa.array(x, pa.float64()) for x in columns)], [id_col, "n_tokens", "target_loss", "background_loss", "score"])
+
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
+    packs = written(rows.mapInArrow(pack, "pack string, docs binary"), "document_packs")
+    asked = packs.mapInArrow(ask, "pack string, part int, keys binary")
+    found = asked.groupBy("part").cogroup(models.counts.groupBy("part")).applyInArrow(looked_up, "pack string, part int, target binary, background binary")
+    fields = docs.select(id_col).schema
+    for name, kind in (("n_tokens", "long"), ("target_loss", "double"), ("background_loss", "double"), ("score", "double")):
+        fields = fields.add(name, kind)
+    return packs.groupBy("pack").cogroup(found.groupBy("pack")).applyInArrow(scored, fields)

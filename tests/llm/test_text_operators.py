@@ -1,7 +1,9 @@
 """Operators on single texts against brute-force versions and exact round trips."""
 
+import math
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -132,3 +134,26 @@ def test_model_scores_prefer_texts_like_the_target(spark):
     docs = spark.createDataFrame([(1, "the cat sat on the mat"), (2, "buy cheap pills now"), (3, None), (4, " ")], "doc_id int, text string")
     score = {r["doc_id"]: r["score"] for r in lm_scoring.score(docs, models).collect()}
     assert score[1] > 0 > score[2] and score[3] is score[4] is None
+
+
+@pytest.mark.parametrize("part_bytes", [1 << 26, 1 << 14])
+def test_rare_words_and_pairs_move_model_scores(spark, monkeypatch, part_bytes):
+    monkeypatch.setattr(lm_scoring, "PART_BYTES", part_bytes)
+    common, rare = "one two three " * 40_000, "a quokka naps one two"
+    corpora = [[rare, "one two"], [common, rare, "two quokka", None, ""]]
+    texts = ["a quokka naps", "naps quokka a", "one", "two never seen", "", None, "one two three one"]
+    models = lm_scoring.fit(*(spark.createDataFrame([(t,) for t in c], "text string") for c in corpora))
+    found = {r["doc_id"]: r for r in lm_scoring.score(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), models).collect()}
+    split = [[(t or "").split() for t in c] for c in corpora]
+    words = [Counter(w for t in c for w in t) for c in split]
+    pairs = [Counter(p for t in c for p in zip(t, t[1:])) for c in split]
+    assert len(found) == len(texts)
+    for i, text in enumerate(texts):
+        own, means = (text or "").split(), []
+        for w, p in zip(words, pairs):
+            chance = lambda x: (w[x] + 1) / (w.total() + len(words[0] | words[1]) + 1)
+            each = [chance(x) if a is None else 0.7 * p[a, x] / max(w[a], 1) + 0.3 * chance(x) for a, x in zip([None, *own], own)]
+            means.append(-sum(map(math.log, each)) / len(own) if own else None)
+        assert found[i]["n_tokens"] == len(own)
+        assert [found[i]["target_loss"], found[i]["background_loss"]] == (pytest.approx(means) if own else means)
+        assert found[i]["score"] == (pytest.approx(means[1] - means[0]) if own else None)

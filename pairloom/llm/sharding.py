@@ -5,83 +5,59 @@ from __future__ import annotations
 import heapq
 import math
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairloom.llm.staging import written
 
+#: Pieces that the small groups of a shard are added up into.
+PIECES = 1000
 
-def difference(parts: list[list[int]]) -> list[list[int]]:
-    """Merge partial partitions into one whose bins are as equal as differencing gets them.
 
-    Every part lists the sums of its own bins, all parts having equally many. The two parts
-    of largest spread are combined over and over, the fullest bins of one with the emptiest
-    of the other. Returns, for each bin of each part, the bin that it ends in.
+def difference(sizes: list[int], bins: int) -> list[int]:
+    """Put sizes into bins whose sums are as equal as differencing gets them; returns the bin of each.
+
+    Every size starts as a partition of its own, with all other bins empty. The two
+    partitions of largest spread are combined over and over, the fullest bins of one with
+    the emptiest of the other.
     """
-    bins = len(parts[0]) if parts else 0
-    heap = []
-    for i, sums in enumerate(parts):
-        order = sorted(range(bins), key=lambda b: -sums[b])
-        heap.append((sums[order[-1]] - sums[order[0]], i, [(sums[b], ((i, b),)) for b in order]))
+    # a bin is its sum and a tree of what it holds: a place in ``sizes``, a pair of trees or nothing
+    heap = [(-size if bins > 1 else 0, i, [(size, i), *[(0, None)] * (bins - 1)]) for i, size in enumerate(sizes)]
     heapq.heapify(heap)
     while len(heap) > 1:
         _, _, a = heapq.heappop(heap)
         _, i, b = heapq.heappop(heap)
-        both = sorted([(x + y, (p, q)) for (x, p), (y, q) in zip(a, reversed(b))], key=lambda s: -s[0])
+        both = [(x + y, q if p is None else p if q is None else (p, q)) for (x, p), (y, q) in zip(a, reversed(b))]
+        both.sort(key=lambda s: -s[0])
         heapq.heappush(heap, (both[-1][0] - both[0][0], i, both))
-    out = [[0] * bins for _ in parts]
+    out = [0] * len(sizes)
     for end, (_, tree) in enumerate(heap[0][2] if heap else []):
         todo = [tree]
         while todo:
             node = todo.pop()
-            if node and isinstance(node[0], int):
-                out[node[0]][node[1]] = end
-            else:
+            if isinstance(node, tuple):
                 todo.extend(node)
+            elif node is not None:
+                out[node] = end
     return out
 
 
-def ends(lists: pa.Array) -> pa.Array:
-    return pa.array([difference(parts) for parts in (x.as_py() for x in lists)], pa.list_(pa.list_(pa.int32())))
-
-
 def shard_groups(groups: DataFrame, shards: int, fan: int = 2000) -> DataFrame:
     """Put groups (``key``, ``size``) into shards; returns ``key`` and ``shard``.
 
-    Groups are dealt by hash into buckets of about ``fan``. Each bucket is differenced on
-    its own into one partial partition, then ``fan`` of these at a time into one, until one
-    is left, so no task holds more than about ``fan`` parts.
+    All are differenced at once, so that small groups make up for large ones. Of more than
+    ``fan`` groups, those below a thousandth of a shard are first added up by hash into pieces
+    of about that size, so there are at most about 2,000 pieces a shard, however many groups.
     """
-    buckets = max(1, math.ceil(groups.count() / fan))
-    empty = F.array_repeat(F.lit(0).cast("long"), shards - 1)
-    parts = groups.select("key", F.pmod(F.xxhash64("key"), F.lit(buckets)).alias("bucket"), F.concat(F.array("size"), empty).alias("sums"))
-    placed = None
-    while True:
-        lists = parts.groupBy("bucket").agg(F.array_sort(F.collect_list(F.struct("sums", "key"))).alias("parts"))
-        level = written(lists.withColumn("ends", F.arrow_udf(ends, "array<array<int>>")("parts.sums")), "differenced_parts")
-        inner = level.select("bucket", F.inline(F.arrays_zip("parts", "ends"))).select("bucket", F.col("parts.key").alias("key"), "ends")
-        if placed is None:
-            placed = inner.select("bucket", "key", F.col("ends")[0].alias("shard"))
-        else:  # the parts of this level are the buckets of the one below
-            moves = inner.select(F.col("key").alias("below"), F.col("bucket").alias("above"), "ends")
-            placed = placed.join(moves, F.col("bucket") == F.col("below")).select(F.col("above").alias("bucket"), "key", F.get("ends", "shard").alias("shard"))
-        if buckets == 1:
-            return placed.select("key", "shard")
-        sums = inner_sums(level, shards)
-        parts = sums.select(F.col("bucket").alias("key"), F.floor(F.col("bucket") / fan).alias("bucket"), "sums")
-        buckets = math.ceil(buckets / fan)
-
-
-def inner_sums(level: DataFrame, shards: int) -> DataFrame:
-    """The sums of the bins that each bucket was differenced into."""
-    bins = (
-        level.select("bucket", F.inline(F.arrays_zip("parts", "ends")))
-        .select("bucket", F.inline(F.arrays_zip(F.col("parts.sums").alias("size"), F.col("ends").alias("end"))))
-        .groupBy("bucket")
-        .agg(*(F.sum(F.when(F.col("end") == b, F.col("size")).otherwise(0)).alias(f"s{b}") for b in range(shards)))
-    )
-    return bins.select("bucket", F.array(*(f"s{b}" for b in range(shards))).alias("sums"))
+    n, total = groups.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    pieces = PIECES * shards
+    small = F.col("size") * pieces < F.lit(total if n > fan else 0)
+    hashed = F.xxhash64("key")
+    dealt = groups.select("key", "size", F.when(small, F.pmod(hashed, F.lit(pieces))).otherwise(hashed).alias("piece"))
+    sums = dealt.groupBy("piece").agg(F.sum("size").alias("size")).orderBy("size", "piece").collect()
+    ends = difference([r["size"] for r in sums], shards)
+    places = groups.sparkSession.createDataFrame([(r["piece"], end) for r, end in zip(sums, ends)], "piece long, shard int")
+    return dealt.join(F.broadcast(places), "piece").select("key", "shard")
 
 
 def text_key(text_col: str):
@@ -110,7 +86,8 @@ def shard(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", text_col: s
     narrow = written(
         docs.select(F.col(id_col).alias("id"), text_size(text_col).alias("size"), crc.alias("text_crc32"), text_key(text_col).alias("key")), "document_sizes"
     )
-    placed = shard_groups(narrow.groupBy("key").agg(F.sum("size").alias("size")), shards)
+    groups = written(narrow.groupBy("key").agg(F.sum("size").alias("size")), "text_groups")
+    placed = shard_groups(groups, shards)
     per_shard = max(1, math.ceil(narrow.count() / shards / rows_per_run))
     run = F.pmod(F.xxhash64("id", "text_crc32"), F.lit(per_shard))
     rows = written(narrow.join(placed, "key").select("id", "size", "text_crc32", "shard", run.alias("run")), "sharded_documents")

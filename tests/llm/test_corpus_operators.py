@@ -115,6 +115,13 @@ def test_groups_are_differenced_over_several_levels(spark):
     assert len(sums) == 4 and max(sums) - min(sums) <= 2
 
 
+def test_small_groups_make_up_for_a_large_one(spark):
+    groups = spark.range(20_000).selectExpr("cast(id as string) as key", "if(id = 7, 2500000, 2000 + id * 37 % 1001) as size")
+    placed = sharding.shard_groups(groups, 16).join(groups, "key").groupBy("shard").sum("size").collect()
+    sums = [r["sum(size)"] for r in placed]
+    assert len(sums) == 16 and max(sums) < 1.001 * sum(sums) / 16
+
+
 def test_nearest_match_brute_force(spark):
     draw = np.random.default_rng(1)
     vectors = [(i, draw.normal(size=8).tolist()) for i in range(200)] + [(200 + i, [1.0] * 8) for i in range(30)]

@@ -89,7 +89,8 @@ def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", s
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(lang_col).alias("lang"), F.col(text_col).cast("binary").alias("text")
     )
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    distinct = F.approx_count_distinct(F.xxhash64("text")).alias("n")
+    counts = {r["lang"]: max(1, r["n"]) for r in rows.groupBy("lang").agg(distinct).collect()}
     if not counts:
         return LanguageFilter.of({})
     share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, sample / n))))

@@ -126,6 +126,15 @@ def test_languages_of_odd_rows(spark):
     assert {r["lang_pred"] for r in nothing.collect()} == {"und"}
 
 
+def test_copies_leave_a_language_its_other_texts(spark):
+    copies = spark.range(50_000).selectExpr("'le jour se leve' as text", "'fr' as lang")
+    others = spark.range(40).selectExpr("concat('bonjour tout le monde ', id) as text", "'fr' as lang")
+    english = spark.createDataFrame([("the end of the day", "en")], "text string, lang string")
+    filters = language.learn(copies.unionAll(others).unionAll(english), sample=20)
+    found = language.predict(spark.createDataFrame([(1, "bonjour tout le monde")], "doc_id int, text string"), filters).first()
+    assert found["lang_pred"] == "fr" and found["score"] > 0.9
+
+
 def test_model_scores_prefer_texts_like_the_target(spark):
     like = [("the cat sat on the mat " * 5,)] * 20
     other = [("buy cheap pills now at once " * 5,)] * 20

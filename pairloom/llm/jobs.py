@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairloom.llm import decontaminate, language, mixing, neighbours, sharding, simhash
+from pairloom.llm import decontaminate, filter_audit, language, mixing, neighbours, ngram_join, sharding, simhash, whitening
 from pairloom.llm import lm_scoring as lm
 from pairloom.llm import token_store as store
 from pairloom.llm.staging import written
@@ -81,3 +81,19 @@ def token_store(spark: SparkSession, folder: str) -> DataFrame:
     path = run_dir(spark, "token_store")
     store.write_tokens(read_table(spark, folder, "documents"), path, store.default_tokenizer())
     return store.read_tokens(spark, path, with_ids=False)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each language, in every order of applying them."""
+    return filter_audit.audit(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def embedding_whitening(spark: SparkSession, folder: str) -> DataFrame:
+    """The sixteen strongest components of every embedding, scaled to unit variance."""
+    return whitening.whiten(read_table(spark, folder, "embeddings"), components=16)
+
+
+def ngram_similarity(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct five-word shingles of every document and the smallest id it is linked to, at 0.8 or more of both."""
+    found = ngram_join.similar_documents(read_table(spark, folder, "documents"), size=5, percent=80)
+    return found.withColumnRenamed("component", "component_id")

@@ -15,10 +15,8 @@ from pairloom.llm.staging import written
 BLOCK, COLUMNS = 512, 4096
 #: Columns held by more documents of a tile than this are multiplied as a dense matrix.
 SPARSE = 16
-#: Share of the hash space in which n-grams of a single set are looked for; below a half.
+#: Share of the hash space whose n-grams tell most sets without a partner; over a fifth.
 SEEN = 0.3
-#: Common n-grams that are put last when candidates are sought, at most. It changes the speed, not the result.
-COMMON = 100_000
 #: Odd multiplier that tells the places of a word in an n-gram apart.
 PLACE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -97,45 +95,29 @@ def tile_links(sets: list[np.ndarray], percent: int) -> np.ndarray:
         labels = least
 
 
-def without_loners(texts: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those of ``sets`` (``key``, ``n``) that may have a partner among all ``texts``.
+def without_loners(grams: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of ``sets`` (``key``, ``n``) that may have a partner, given some or all ``grams`` (``key``, ``gram``) of all sets.
 
-    A linked set has at most 100 - ``percent`` of a hundred n-grams that its partner lacks. One
-    with more that no other set has can't be linked, and ``SEEN`` of all n-grams are enough to
-    tell for most.
+    A linked set has at most 100 - ``percent`` of a hundred n-grams that its partner lacks, so
+    one with more that no other set has can't be linked.
     """
-    grams = texts.select(gram_sets("text", size, SEEN).alias("set")).select("set.key", F.explode("set.grams").alias("gram"))
     ends = grams.groupBy("gram").agg(F.min("key").alias("key"), F.max("key").alias("last"))
     alone = ends.where("key = last").groupBy("key").agg(F.count("*").alias("alone"))
     return sets.join(alone, "key", "left").where(100 * F.coalesce("alone", F.lit(0)) <= (100 - percent) * F.col("n")).drop("alone")
 
 
-def first_grams(grams: str, percent: int, common: np.ndarray):
-    """Column of the n-grams of which two linked sets share at least one.
+def candidate_groups(sets: DataFrame, percent: int) -> DataFrame:
+    """Groups of sets, as ``node`` and ``root``, such that linked sets are always in the same one.
 
-    They are the first of each set in an order that all sets follow. Any order would do; the
-    fewer sets share the first ones, the fewer are compared. So ``common`` ones come last, and
-    first those of the part of the hash space that these were looked for in.
+    With n-grams ordered from rare to common, two linked sets share one of the first few of
+    each. All sets that have such an n-gram among their first are connected through the least.
     """
-
-    @F.arrow_udf("array<long>")
-    def of_batch(sets: pa.Array) -> pa.Array:
-        found = []
-        for s in sets:
-            own = s.values.to_numpy().view(np.uint64)
-            late = np.where(np.isin(own, common), 2, own >= np.uint64(SEEN * 2**64))
-            found.append(own[np.lexsort((own, late))[: len(own) * (100 - percent) // 100 + 1]].view(np.int64))
-        return pa.array(found, pa.list_(pa.int64()))
-
-    return of_batch(grams)
-
-
-def candidate_groups(sets: DataFrame, percent: int) -> DataFrame:
-    """Groups of sets, as ``node`` and ``root``, such that linked sets are always in the same one."""
-    counts = sets.select(F.explode("grams").alias("gram")).where(F.col("gram").between(0, int(SEEN * 2**64))).groupBy("gram").count()
-    common = counts.where("count > 2").orderBy(F.desc("count"), "gram").limit(COMMON).select("gram").toArrow()["gram"].to_numpy().view(np.uint64)
-    first = written(sets.select("key", F.explode(first_grams("grams", percent, common)).alias("gram")), "first_grams")
-    least = first.groupBy("gram").agg(F.min("key").alias("least"), F.max("key").alias("last")).where("least < last").select("gram", "least")
+    grams = sets.select("key", F.size("grams").alias("n"), F.explode("grams").alias("gram"))
+    counts = grams.groupBy("gram").agg(F.count("*").alias("sets"))
+    place = F.row_number().over(Window.partitionBy("key").orderBy("sets", "gram"))
+    first = grams.join(counts, "gram").withColumn("place", place).where(100 * (F.col("place") - 1) <= (100 - percent) * F.col("n"))
+    first = written(first.where("sets > 1").select("gram", "key"), "rare_grams")
+    least = first.groupBy("gram").agg(F.min("key").alias("least"))
     return connected_components(first.join(least, "gram").where("key != least").select("key", "least").distinct())
 
 
@@ -180,9 +162,12 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash"), F.col(text_col).alias("text"))
     rows = written(texts.select("id", "hash", gram_sets("text", size, 0).alias("set")).select("id", "hash", "set.key", "set.n"), "gram_sets")
     sets = rows.where("n > 0").groupBy("key").agg(F.max("n").alias("n"), F.min("hash").alias("hash"))
-    likely = written(without_loners(texts, sets, size, percent).select("hash"), "likely_sets")
+    seen = texts.select(gram_sets("text", size, SEEN).alias("set")).select("set.key", F.explode("set.grams").alias("gram"))
+    likely = written(without_loners(seen, sets, percent).select("hash"), "likely_sets")
     likely = texts.select("hash", "text").join(likely, "hash", "left_semi").groupBy("hash").agg(F.any_value("text").alias("text"))
-    likely = written(likely.select(gram_sets("text", size).alias("set")).select("set.key", "set.grams"), "likely_sets")
+    likely = written(likely.select(gram_sets("text", size).alias("set")).select("set.*"), "likely_sets")
+    left = without_loners(likely.select("key", F.explode("grams").alias("gram")), likely.select("key", "n"), percent)
+    likely = written(likely.join(written(left.select("key"), "likely_sets"), "key", "left_semi").select("key", "grams"), "likely_sets")
     links = written(set_links(likely, written(candidate_groups(likely, percent), "candidate_groups"), percent), "set_links")
     roots = connected_components(links).select(F.col("node").alias("key"), "root")
     least = rows.where("n > 0").groupBy("key").agg(F.min("id").alias("least"))

@@ -18,12 +18,15 @@ def validate_scores(scores: DataFrame, students: DataFrame, classes: DataFrame)
 
     Roster and class ids are de-duplicated and joined with a marker column (left outer
     joins), so no feed row is multiplied or lost; the class table is a small dimension
-    that the planner broadcasts from its measured size.
+    that the planner broadcasts from its measured size. Rows without a student id match none
+    and are spread by a hash, so they don't meet in one task.
     """
     columns = scores.columns
-    roster = students.select("student_id").dropDuplicates().withColumn("__known_student", F.lit(True))
+    roster = students.select(F.col("student_id").alias("__student")).dropDuplicates().withColumn("__known_student", F.lit(True))
+    student = F.coalesce("student_id", F.xxhash64(*[c for c in columns if c != "student_id"]))
+    known = (F.col("__student") == student) & F.col("student_id").isNotNull()
     known_classes = classes.select("class_name").dropDuplicates().withColumn("__known_class", F.lit(True))
-    joined = scores.join(roster, "student_id", "left").join(known_classes, "class_name", "left")
+    joined = scores.join(roster, known, "left").join(known_classes, "class_name", "left")
     reason = (
         F.when(F.col("student_id").isNull(), F.lit(REASONS[0]))
         .when(F.col("__known_student").isNull(), F.lit(REASONS[1]))

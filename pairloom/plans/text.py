@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pairloom.functions.render import render
 from pairloom.functions.text import code_point_length, is_blank_line, normalized_tokens, single_space_split
-from pairloom.operators import actions, text
+from pairloom.operators import actions, phrases, text
 from pairloom.operators.approx import heavy_hitters
 from pairloom.operators.custom import flat_map_with
 from pairloom.operators.graph import textrank
@@ -324,9 +324,9 @@ def sorted_word_count(spark: SparkSession, data_dir: str, out_dir: str | None =
     """All words from most to least frequent, equal ones by code point, written as ``n==word`` lines."""
     out = _out(spark, out_dir, "sorted_word_count")
     counts = text.word_count(_lines(spark, data_dir)).select("n", "word", render("%s==%s", "n", "word").alias("line"))
-    ordered = write_table(counts.orderBy(F.desc("n"), "word"), f"{out}/table")
-    write_lines(ordered.orderBy(F.desc("n"), "word"), "line", f"{out}/text")
-    return ordered.orderBy(F.desc("n"), "word")
+    ordered = actions.stored(counts.orderBy(F.desc("n"), "word"))
+    write_lines(ordered, "line", f"{out}/text")
+    return ordered
 
 
 def cached_word_count_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -349,3 +349,65 @@ def textrank_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_text_folder(spark: SparkSession, path: str) -> DataFrame:
     """Read every text file under ``path``: one row per line, blank lines kept."""
     return read_lines(spark, path)
+
+
+FILE_KEYWORDS_SQL = """
+WITH words AS (SELECT file_name, unnest(string_split(line, ' ')) AS word FROM text_lines),
+counts AS (SELECT file_name, word, count(*) AS n FROM words WHERE word <> '' GROUP BY ALL),
+weighted AS (
+  SELECT file_name, word, n / sum(n) OVER (PARTITION BY file_name)
+         * ln((SELECT count(DISTINCT file_name) FROM text_lines) / count(*) OVER (PARTITION BY word)) AS weight FROM counts),
+marked AS (
+  SELECT *, coalesce(lag(weight) OVER w - weight > 1e-12 * lag(weight) OVER w, true)::INT AS lower
+  FROM weighted WINDOW w AS (PARTITION BY file_name ORDER BY weight DESC, word)),
+tied AS (SELECT *, sum(lower) OVER (PARTITION BY file_name ORDER BY weight DESC, word) AS place FROM marked)
+SELECT file_name, (row_number() OVER (PARTITION BY file_name ORDER BY place, word))::INT AS rank, word, weight
+FROM tied QUALIFY rank <= 10
+"""
+
+
+def file_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that set each file apart: frequent in it and found in few other files.
+
+    A word's weight is its share of the file's words times the logarithm of all files over those
+    that hold it. Words are parted at U+0020, without empty ones. Equal weights, up to a relative
+    1e-12 of rounding, are ordered by word.
+    """
+    lines = _lines(spark, data_dir)
+    files = lines.select("file_name").distinct().count()
+    counts = text.words(lines, keep=["file_name"]).where("word != ''").groupBy("file_name", "word").agg(F.count("*").alias("n"))
+    held = counts.groupBy("word").agg(F.count("*").alias("files"))
+    sizes = counts.groupBy("file_name").agg(F.sum("n").alias("total"))
+    # words of one count in a file and in as many files weigh the same, so the first k of them are enough
+    alike = F.row_number().over(Window.partitionBy("file_name", "n", "files").orderBy("word"))
+    few = counts.join(held, "word").withColumn("alike", alike).where(F.col("alike") <= k).join(sizes, "file_name")
+    weighted = few.select("file_name", "word", (F.col("n") / F.col("total") * F.log(F.lit(files) / F.col("files"))).alias("weight"))
+    falling = Window.partitionBy("file_name").orderBy(F.desc("weight"), "word")
+    above = F.lag("weight").over(falling)
+    lower = F.coalesce(above - F.col("weight") > 1e-12 * above, F.lit(True)).cast("int")
+    tied = weighted.withColumn("lower", lower).withColumn("place", F.sum("lower").over(falling))
+    rank = F.row_number().over(Window.partitionBy("file_name").orderBy("place", "word"))
+    return tied.withColumn("rank", rank).where(F.col("rank") <= k).select("file_name", "rank", "word", "weight")
+
+
+#: Phrases looked up unless others are given.
+PHRASES = ["on the next page.", "next page", "* *", "Copyright line", "caf\u00e9 \U0001f4da"]
+
+PHRASE_LOOKUP_SQL = f"""
+WITH phrases AS (SELECT unnest({PHRASES!r}) AS phrase),
+lines AS (SELECT file_name, line_no, list_filter(string_split(line, ' '), lambda w: w <> '') AS words FROM text_lines),
+starts AS (SELECT file_name, line_no, words, unnest(range(1, len(words) + 1)) AS word_no FROM lines)
+SELECT DISTINCT phrase, file_name, line_no, word_no::INT AS word_no
+FROM starts, phrases WHERE words[word_no:word_no + len(string_split(phrase, ' ')) - 1] = string_split(phrase, ' ')
+"""
+
+
+def phrase_lookup(spark: SparkSession, data_dir: str, wanted: list[str] | None = None, out_dir: str | None = None) -> DataFrame:
+    """All places of the given phrases, from a stored index of the places of every word.
+
+    The index is written to ``{out_dir}/index``; later phrases can be found in it with
+    ``phrases.find``.
+    """
+    index = f"{_out(spark, out_dir, 'phrase_lookup')}/index"
+    phrases.write_index(_lines(spark, data_dir), index)
+    return phrases.find(spark, index, PHRASES if wanted is None else wanted)

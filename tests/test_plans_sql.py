@@ -10,11 +10,12 @@ import pytest
 import regex
 
 from pairloom.operators import graph, keyed
-from pairloom.plans import numbers, school, text
+from pairloom.plans import activity, numbers, school, terms, text
 from tests.sqlcheck import assert_matches_sql
 
+MODULES = {module.__name__.rsplit(".", 1)[-1]: module for module in (school, terms, text, numbers, activity)}
 PAIRS = []
-for module in (school, text, numbers):
+for module in MODULES.values():
     for attr in dir(module):
         if attr.endswith("_SQL") and hasattr(module, attr[:-4].lower()):
             PAIRS.append((module.__name__.rsplit(".", 1)[-1], attr[:-4].lower(), getattr(module, attr)))
@@ -28,7 +29,7 @@ def test_pairs_found():
 @pytest.mark.parametrize("module,name,sql", PAIRS, ids=[f"{m}.{n}" for m, n, _ in PAIRS])
 def test_job_matches_sql(spark, data_root, folder, module, name, sql):
     path = os.path.join(data_root, folder)
-    job = getattr({"school": school, "text": text, "numbers": numbers}[module], name)
+    job = getattr(MODULES[module], name)
     assert_matches_sql(job(spark, path), sql, path)
 
 

@@ -147,3 +147,14 @@ def score_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     summed = scores.groupBy("class_name", "exam").agg(F.count("*").alias("n"), F.sum(F.col("score").cast("long")).alias("total"))
     cube = summed.join(classes, "class_name").cube("grade_level", "subject", "exam").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
     return cube.where("n > 0").withColumn("average", F.col("total").cast("double") / F.col("n"))
+
+
+#: Each score with every different one for the same result that arrived within a week after it.
+SCORE_CORRECTIONS_SQL = """
+SELECT DISTINCT o.student_id, o.class_name, o.exam, o.recorded_at, o.score AS old_score, o.ingested_at AS old_ingested_at,
+       n.score AS new_score, n.ingested_at AS new_ingested_at
+FROM scores o JOIN scores n
+  ON o.student_id IS NOT DISTINCT FROM n.student_id AND o.class_name IS NOT DISTINCT FROM n.class_name
+ AND o.exam = n.exam AND o.recorded_at = n.recorded_at AND o.score IS DISTINCT FROM n.score
+ AND n.ingested_at > o.ingested_at AND n.ingested_at <= o.ingested_at + INTERVAL 168 HOURS
+"""

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,11 @@ from pairloom.workspace import ship_package
 #: Weight of the bigram estimate; the rest goes to the word's own.
 BIGRAM_WEIGHT = 0.7
 #: Bytes of text for each part that the keys of words and bigrams are dealt into.
-PART_BYTES = 64 << 20
+PART_BYTES = 16 << 20
+#: Bytes of text that are scored at once.
+PACK_BYTES = 8 << 20
+#: Bits of the keys of words and bigrams; among 10 billion, one in 30,000 shares its key.
+KEY_BITS = 48
 #: Odd multiplier that tells the first word of a bigram from the second.
 FIRST = np.uint64(0x9E3779B97F4A7C15)
 
@@ -27,13 +32,13 @@ def words_of(text: bytes | None) -> list[bytes]:
 
 
 def pairs_of(words: np.ndarray) -> np.ndarray:
-    return words[:-1] * FIRST + words[1:] | np.uint64(1)
+    return words[:-1] * FIRST + words[1:] >> np.uint64(64 - KEY_BITS) | np.uint64(1)
 
 
 def keys_of(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
-    """64-bit keys of the words of each text, all even, and the sorted keys of all words and bigrams, which are odd."""
+    """Keys of the words of each text, all even, and the sorted keys of all words and bigrams, which are odd."""
     hashed = xxhash.xxh3_64_intdigest
-    found = [np.fromiter(map(hashed, words_of(t.as_py())), np.uint64) & ~np.uint64(1) for t in texts]
+    found = [np.fromiter(map(hashed, words_of(t.as_py())), np.uint64) >> np.uint64(64 - KEY_BITS) & ~np.uint64(1) for t in texts]
     every = np.zeros(2 * sum(map(len, found)), np.uint64)
     end = 0
     for words in found:
@@ -73,7 +78,7 @@ def unpacked_keys(data: bytes) -> np.ndarray:
 
 def slices(keys: np.ndarray, parts: int):
     """The non-empty stretches of sorted keys that fall into each part of the key space."""
-    starts = np.array([i * (1 << 64) // parts for i in range(parts)], np.uint64)
+    starts = np.array([i * (1 << KEY_BITS) // parts for i in range(parts)], np.uint64)
     ends = [*np.searchsorted(keys, starts).tolist(), len(keys)]
     return [(i, slice(a, b)) for i, (a, b) in enumerate(zip(ends, ends[1:])) if a < b]
 
@@ -120,7 +125,7 @@ def summed(rows: pa.Table) -> pa.Table:
 def fit(target: DataFrame, background: DataFrame, text_col: str = "text") -> MatchedModels:
     """Count every word and bigram of both corpora, however rare, for two models that smooth alike.
 
-    Words and bigrams go by 64-bit hashes. The counts stay in a stored table, in parts that
+    Words and bigrams go by hashes. The counts stay in a stored table, in parts that
     grow in number with the corpora, so no task and no process holds a whole model.
     """
     ship_package(background.sparkSession)
@@ -173,10 +178,13 @@ def score(docs: DataFrame, models: MatchedModels, id_col: str = "doc_id", text_c
 
     def pack(batches):
         for batch in batches:
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
-                stream.write_batch(batch)
-            yield pa.record_batch({"pack": pa.array([uuid.uuid4().hex]), "docs": pa.array([sink.getvalue().to_pybytes()], pa.binary())})
+            before = np.cumsum(pa.compute.binary_length(batch["text"]).fill_null(0).to_numpy(zero_copy_only=False)) // PACK_BYTES
+            starts = np.flatnonzero(np.diff(before, prepend=-1)).tolist()  # a text longer than a pack is one by itself or ends one
+            for start, end in zip(starts, [*starts[1:], len(batch)]):
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                    stream.write_batch(batch.slice(start, end - start))
+                yield pa.record_batch({"pack": pa.array([uuid.uuid4().hex]), "docs": pa.array([sink.getvalue().to_pybytes()], pa.binary())})
 
     def ask(batches):
         for batch in batches:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pairloom.llm.staging import written
 
-#: Pieces that the small groups of a shard are added up into.
+#: Pieces a shard that small groups are added up into: 1,000 for up to 16 shards, fewer for more.
 PIECES = 1000
 
 
@@ -19,17 +19,19 @@ def difference(sizes: list[int], bins: int) -> list[int]:
 
     Every size starts as a partition of its own, with all other bins empty. The two
     partitions of largest spread are combined over and over, the fullest bins of one with
-    the emptiest of the other.
+    the emptiest of the other. Only filled bins are kept, fullest first.
     """
-    # a bin is its sum and a tree of what it holds: a place in ``sizes``, a pair of trees or nothing
-    heap = [(-size if bins > 1 else 0, i, [(size, i), *[(0, None)] * (bins - 1)]) for i, size in enumerate(sizes)]
+    # a bin is its sum and a tree of what it holds: a place in ``sizes`` or a pair of trees
+    heap = [(-size if bins > 1 else 0, i, [(size, i)]) for i, size in enumerate(sizes)]
     heapq.heapify(heap)
     while len(heap) > 1:
         _, _, a = heapq.heappop(heap)
         _, i, b = heapq.heappop(heap)
-        both = [(x + y, q if p is None else p if q is None else (p, q)) for (x, p), (y, q) in zip(a, reversed(b))]
+        alone = min(len(a), bins - len(b))  # fullest bins of a that meet empty ones of b
+        both = [(x + y, (p, q)) for (x, p), (y, q) in zip(a[alone:], reversed(b))]
+        both += a[:alone] + b[: bins - len(a)]
         both.sort(key=lambda s: -s[0])
-        heapq.heappush(heap, (both[-1][0] - both[0][0], i, both))
+        heapq.heappush(heap, ((both[-1][0] if len(both) == bins else 0) - both[0][0], i, both))
     out = [0] * len(sizes)
     for end, (_, tree) in enumerate(heap[0][2] if heap else []):
         todo = [tree]
@@ -37,21 +39,21 @@ def difference(sizes: list[int], bins: int) -> list[int]:
             node = todo.pop()
             if isinstance(node, tuple):
                 todo.extend(node)
-            elif node is not None:
+            else:
                 out[node] = end
     return out
 
 
-def shard_groups(groups: DataFrame, shards: int, fan: int = 2000) -> DataFrame:
+def shard_groups(groups: DataFrame, shards: int) -> DataFrame:
     """Put groups (``key``, ``size``) into shards; returns ``key`` and ``shard``.
 
-    All are differenced at once, so that small groups make up for large ones. Of more than
-    ``fan`` groups, those below a thousandth of a shard are first added up by hash into pieces
-    of about that size, so there are at most about 2,000 pieces a shard, however many groups.
+    All are differenced at once, so that small groups make up for large ones. Those below a
+    thousandth of a shard are first added up by hash into pieces of about that size, so there
+    are at most about 2,000 pieces a shard, however many groups.
     """
-    n, total = groups.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
-    pieces = PIECES * shards
-    small = F.col("size") * pieces < F.lit(total if n > fan else 0)
+    total = groups.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    pieces = shards * max(16, PIECES // -(-shards // 16))
+    small = F.col("size") * pieces < total
     hashed = F.xxhash64("key")
     dealt = groups.select("key", "size", F.when(small, F.pmod(hashed, F.lit(pieces))).otherwise(hashed).alias("piece"))
     sums = dealt.groupBy("piece").agg(F.sum("size").alias("size")).orderBy("size", "piece").collect()

@@ -2,6 +2,8 @@
 
 import random
 import re
+from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -108,13 +110,32 @@ def test_shards_are_even_and_keep_copies_together(docs):
         assert sorted(r["slot"] for r in rows if r["shard"] == s) == list(range(sum(r["shard"] == s for r in rows)))
 
 
-def test_groups_are_differenced_over_several_levels(spark):
+def test_groups_of_several_sizes_are_level(spark):
     groups = spark.createDataFrame([(f"k{i}", 1 + i * 7 % 101) for i in range(400)], "key string, size long")
-    placed = sharding.shard_groups(groups, 4, fan=6).join(groups, "key").groupBy("shard").sum("size").collect()
+    placed = sharding.shard_groups(groups, 4).join(groups, "key").groupBy("shard").sum("size").collect()
     sums = [r["sum(size)"] for r in placed]
     assert len(sums) == 4 and max(sums) - min(sums) <= 2
 
 
+def test_differencing_is_near_the_best_split():
+    pick = random.Random(8)
+    for _ in range(6):
+        sizes = [pick.randint(1, 60) for _ in range(9)]
+        ends = sharding.difference(sizes, 3)
+        best = min(max(sum(x for x, e in zip(sizes, at) if e == b) for b in range(3)) for at in product(range(3), repeat=9))
+        most = max(sum(x for x, e in zip(sizes, ends) if e == b) for b in range(3))
+        assert best <= most <= 1.2 * best
+    assert sharding.difference([5, 1], 4) != [0, 0] and sharding.difference([], 3) == [] and sharding.difference([7, 7], 1) == [0, 0]
+
+
+def test_thousands_of_shards_are_level():
+    sizes = [1000 + i * 37 % 101 for i in range(32_000)]
+    sums = Counter()
+    for size, end in zip(sizes, sharding.difference(sizes, 2000)):
+        sums[end] += size
+    assert len(sums) == 2000 and max(sums.values()) < 1.01 * sum(sizes) / 2000
+
+
 def test_small_groups_make_up_for_a_large_one(spark):
     groups = spark.range(20_000).selectExpr("cast(id as string) as key", "if(id = 7, 2500000, 2000 + id * 37 % 1001) as size")
     placed = sharding.shard_groups(groups, 16).join(groups, "key").groupBy("shard").sum("size").collect()

@@ -123,6 +123,5 @@ def apply_edits(counted: DataFrame, tokenizer: str, edits_col: str = "edits") ->
         return pa.array(out, kind)
 
     new = F.arrow_udf(update, f"struct<{TREE}, encoded_chars: long>")("text", "chars", "tokens", F.col(edits_col))
-    return counted.withColumn("updated", new).select(
-        *(c for c in counted.columns if c not in ("text", "chars", "tokens", "encoded_chars", edits_col)), "updated.*"
-    )
+    kept = F.struct(*(c for c in counted.columns if c not in ("text", "chars", "tokens", "encoded_chars", edits_col)))
+    return counted.select(kept.alias("kept"), new.alias("new")).select("kept.*", "new.*")

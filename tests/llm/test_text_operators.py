@@ -166,3 +166,14 @@ def test_rare_words_and_pairs_move_model_scores(spark, monkeypatch, part_bytes):
         assert found[i]["n_tokens"] == len(own)
         assert [found[i]["target_loss"], found[i]["background_loss"]] == (pytest.approx(means) if own else means)
         assert found[i]["score"] == (pytest.approx(means[1] - means[0]) if own else None)
+
+
+def test_edits_keep_all_other_columns(spark):
+    # made up: columns named like those that the operator works with, a repeated row and nulls
+    rows = [(1, "one two", 5, 6)] * 2 + [(None, None, None, 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, updated int, new int")
+    trees = token_counts.count_tokens(docs.select("doc_id", "text"), token_store.default_tokenizer())
+    edits = F.expr("array(named_struct('start', 0, 'stop', 0, 'new', 'so '))")
+    counted = trees.withColumn("updated", F.lit(5)).withColumn("new", F.lit(6)).withColumn("kept", F.lit(7)).withColumn("edits", edits)
+    found = token_counts.apply_edits(counted, token_store.default_tokenizer()).collect()
+    assert Counter((r["doc_id"], r["text"], r["updated"], r["new"], r["kept"]) for r in found) == {(1, "so one two", 5, 6, 7): 2, (None, "so ", 5, 6, 7): 1}

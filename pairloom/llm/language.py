@@ -32,6 +32,17 @@ def grams(text: bytes):
         yield np.ndarray(len(piece) - GRAM + 1, "<u8", padded, strides=(1,)) & np.uint64((1 << 8 * GRAM) - 1)
 
 
+def distinct_grams(texts: pa.Array) -> np.ndarray:
+    """The different n-grams of some texts, gathered piece by piece."""
+    known, more = np.zeros(0, np.uint64), []
+    for text in texts:
+        for packed in grams(text.as_py()):
+            more.append(np.unique(packed))
+            if len(more) == 64:
+                known, more = np.unique(np.concatenate([known, *more])), []
+    return np.unique(np.concatenate([known, *more]))
+
+
 @dataclass
 class LanguageFilter:
     """Bloom filters of all languages side by side: one row of bits holds a bit for each language."""
@@ -76,13 +87,12 @@ class LanguageFilter:
         return self.languages[best], float(np.clip(known[best], 0, 1))
 
 
-def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", sample: int = 2000, least_share: float = 1e-5) -> LanguageFilter:
+def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", sample: int = 2000) -> LanguageFilter:
     """Fit the filters to labelled texts; rows without a text or a language are left out.
 
     About ``sample`` texts of each language are read, picked by a hash of the text; copies
     count once, so a text repeated over and over can't crowd out the others. A language's
-    filter holds the n-grams that make up at least ``least_share`` of all in its sample, so
-    it has at most ``1 / least_share`` of them, however long the texts are.
+    filter holds all n-grams of its sample, and its size follows from their number.
     """
     spark = labelled.sparkSession
     ship_package(spark)
@@ -96,22 +106,14 @@ def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", s
     share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, sample / n))))
     picked = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.element_at(share, F.col("lang")) * (1 << 20)).distinct()
 
-    def count(batches):
+    def list_grams(batches):
         for batch in batches:
             for lang in batch["lang"].unique().to_pylist():
-                texts = batch.filter(pa.compute.equal(batch["lang"], lang))["text"]
-                packed, n = np.unique(np.concatenate([g for t in texts for g in grams(t.as_py())] or [np.zeros(0, np.uint64)]), return_counts=True)
-                yield pa.record_batch({"lang": pa.array([lang] * len(n), pa.string()), "gram": packed.astype(np.int64), "n": n.astype(np.int64)})
-
-    found = picked.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    found = found.persist()
-    totals = {r["lang"]: r["n"] for r in found.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
-    if not totals:
-        return LanguageFilter.of({lang: np.zeros(0, np.uint64) for lang in counts})
-    total = F.create_map(*(F.lit(x) for pair in totals.items() for x in pair))
-    frequent = found.where(F.col("n") >= F.element_at(total, F.col("lang")) * least_share).select("lang", "gram").toPandas()
-    found.unpersist()
-    return LanguageFilter.of({lang: frequent.loc[frequent["lang"] == lang, "gram"].to_numpy(np.int64) for lang in counts})
+                found = distinct_grams(batch.filter(pa.compute.equal(batch["lang"], lang))["text"])
+                yield pa.record_batch({"lang": pa.array([lang] * len(found), pa.string()), "gram": found.astype(np.int64)})
+
+    found = picked.mapInArrow(list_grams, "lang string, gram long").distinct().toPandas()
+    return LanguageFilter.of({lang: found.loc[found["lang"] == lang, "gram"].to_numpy(np.int64) for lang in counts})
 
 
 def predict(docs: DataFrame, filters: LanguageFilter, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -177,3 +177,19 @@ def test_edits_keep_all_other_columns(spark):
     counted = trees.withColumn("updated", F.lit(5)).withColumn("new", F.lit(6)).withColumn("kept", F.lit(7)).withColumn("edits", edits)
     found = token_counts.apply_edits(counted, token_store.default_tokenizer()).collect()
     assert Counter((r["doc_id"], r["text"], r["updated"], r["new"], r["kept"]) for r in found) == {(1, "so one two", 5, 6, 7): 2, (None, "so ", 5, 6, 7): 1}
+
+
+def test_languages_agree_with_exact_sets_of_grams(spark, monkeypatch):
+    monkeypatch.setattr(language, "PIECE", 50)  # so that texts are read in many pieces
+    pick = random.Random(9)
+    words = {lang: ["".join(pick.choices(letters, k=pick.randint(2, 7))) for _ in range(300)] for lang, letters in {"a": "abcdefgh", "b": "efghijkl", "c": "ijklmnop"}.items()}
+    say = lambda lang, n: " ".join(pick.choices(words[lang], k=n))
+    taught = [(lang, say(lang, 80)) for lang in words for _ in range(30)]
+    filters = language.learn(spark.createDataFrame(taught, "lang string, text string"))
+    exact = {lang: {int(g) for l, t in taught if l == lang for piece in language.grams(t.encode()) for g in piece} for lang in words}
+    texts = [say(pick.choice("abc"), 12) + " " + say(pick.choice("abc"), 8) for _ in range(60)]
+    for row in language.predict(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), filters).collect():
+        own = [int(g) for piece in language.grams(texts[row["doc_id"]].encode()) for g in piece]
+        shares = {lang: sum(g in known for g in own) / len(own) for lang, known in exact.items()}
+        assert row["score"] == pytest.approx(shares[row["lang_pred"]], abs=0.03)
+        assert shares[row["lang_pred"]] >= max(shares.values()) - 0.03

@@ -17,6 +17,8 @@ BLOCK, COLUMNS = 512, 4096
 SPARSE = 16
 #: Share of the hash space whose n-grams tell most sets without a partner; over a fifth.
 SEEN = 0.3
+#: Bits of the map of likely texts: 16 MB.
+BITS = 1 << 27
 #: Odd multiplier that tells the places of a word in an n-gram apart.
 PLACE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -106,6 +108,27 @@ def without_loners(grams: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     return sets.join(alone, "key", "left").where(100 * F.coalesce("alone", F.lit(0)) <= (100 - percent) * F.col("n")).drop("alone")
 
 
+def perhaps_in(hashes: DataFrame):
+    """A function from a column of hashes to whether they may be among ``hashes``, by one bitmap of fixed size.
+
+    It spares most rows the exchange of an exact join that follows. With more hashes than bits it
+    lets more rows through, but never holds one back.
+    """
+    bit = F.col("hash").bitwiseAND(BITS - 1)
+    words = hashes.select(F.shiftright(bit, 6).alias("word"), F.expr("shiftleft(1L, cast(hash & 63 as int))").alias("bits"))
+    found = words.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()  # at most BITS / 64 rows
+    bitmap = np.zeros(BITS // 64, np.int64)
+    bitmap[found["word"].to_numpy()] = found["bits"].to_numpy()
+    shared = hashes.sparkSession.sparkContext.broadcast(bitmap)
+
+    @F.arrow_udf("boolean")
+    def known(column: pa.Array) -> pa.Array:
+        own = column.to_numpy()
+        return pa.array(shared.value[(own & (BITS - 1)) >> 6] >> (own & 63) & 1 == 1)
+
+    return known
+
+
 def candidate_groups(sets: DataFrame, percent: int) -> DataFrame:
     """Groups of sets, as ``node`` and ``root``, such that linked sets are always in the same one.
 
@@ -164,7 +187,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     sets = rows.where("n > 0").groupBy("key").agg(F.max("n").alias("n"), F.min("hash").alias("hash"))
     seen = texts.select(gram_sets("text", size, SEEN).alias("set")).select("set.key", F.explode("set.grams").alias("gram"))
     likely = written(without_loners(seen, sets, percent).select("hash"), "likely_sets")
-    likely = texts.select("hash", "text").join(likely, "hash", "left_semi").groupBy("hash").agg(F.any_value("text").alias("text"))
+    near = texts.select("hash", "text").where(perhaps_in(likely)("hash"))
+    likely = near.join(likely, "hash", "left_semi").groupBy("hash").agg(F.any_value("text").alias("text"))
     likely = written(likely.select(gram_sets("text", size).alias("set")).select("set.*"), "likely_sets")
     left = without_loners(likely.select("key", F.explode("grams").alias("gram")), likely.select("key", "n"), percent)
     likely = written(likely.join(written(left.select("key"), "likely_sets"), "key", "left_semi").select("key", "grams"), "likely_sets")

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from pairloom.operators.custom import filter_with, map_with
 from pairloom.operators.rows import filter_rows, map_rows
-from pairloom.sources.collections import from_values
 from pairloom.sources.files import read_table
 from pairloom.workspace import ship_package
 
@@ -86,11 +85,3 @@ def udf_even_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep even values with a Python predicate."""
     ship_package(spark)
     return filter_with(_numbers(spark, data_dir), even_value, "value").select("seq", "value")
-
-
-def distribute_integers(spark: SparkSession, values: list, num_slices: int | None = None) -> DataFrame:
-    """Distribute a caller-held list of integers as ``value int``, elements unchanged."""
-    return from_values(spark, values, "int", num_slices=num_slices)
-
-
-DISTRIBUTE_VALUES_SQL = "SELECT value FROM numbers"

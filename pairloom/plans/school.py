@@ -809,16 +809,6 @@ SELECT student_id::VARCHAR || '===' || coalesce(student_name, 'null') AS line FR
 """
 
 
-def distribute_score_pairs(spark: SparkSession, pairs: list[tuple]) -> DataFrame:
-    """Distribute caller-held (class, score) pairs as a keyed dataset ``key string, value int``."""
-    from pairloom.sources.collections import from_pairs
-
-    return from_pairs(spark, pairs, "key string, value int")
-
-
-DISTRIBUTE_PAIRS_SQL = "SELECT class_name AS key, score AS value FROM scores"
-
-
 SCORE_RANKING_WITH_NAMES_SQL = """
 SELECT c.score, s.student_name,
        coalesce(c.score::VARCHAR, 'null') || '===' || coalesce(s.student_name, 'null') AS line

@@ -6,12 +6,16 @@ stated in SQL, it stands next to the job as a ``*_SQL`` constant, and the tests
 
 from __future__ import annotations
 
+import datetime as dt
+from concurrent.futures import Executor, Future, ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairloom.operators import timeline, validate
-from pairloom.plans.school import valid_score
-from pairloom.sources.files import read_table
+from pairloom.operators.upsert import LatestTable
+from pairloom.plans.school import utc_day, valid_score
+from pairloom.sources.files import read_table, write_table
 from pairloom.workspace import run_dir
 
 RESULT_KEY = ["student_id", "class_name", "exam", "recorded_at"]
@@ -158,3 +162,60 @@ FROM scores o JOIN scores n
  AND o.exam = n.exam AND o.recorded_at = n.recorded_at AND o.score IS DISTINCT FROM n.score
  AND n.ingested_at > o.ingested_at AND n.ingested_at <= o.ingested_at + INTERVAL 168 HOURS
 """
+
+
+RESTATED_DAILY_RESULTS_SQL = """
+WITH feed AS (
+  SELECT *, CAST(ingested_at AT TIME ZONE 'UTC' AS DATE) AS load_day, CAST(recorded_at AT TIME ZONE 'UTC' AS DATE) AS exam_day FROM scores),
+known AS (
+  SELECT e.load_day, e.exam_day, arg_max({'score': f.score}, (f.ingested_at, coalesce(f.score, -2147483648))) AS last
+  FROM (SELECT DISTINCT load_day, exam_day FROM feed) e JOIN feed f ON f.exam_day = e.exam_day AND f.load_day <= e.load_day
+  GROUP BY e.load_day, e.exam_day, student_id, class_name, exam, recorded_at)
+SELECT load_day, exam_day, count(*) AS n_results, avg(last.score) AS mean_score FROM known GROUP BY ALL
+"""
+
+#: Loads after which the table of current results is folded into one folder again.
+LOADS_PER_COMPACTION = 20
+#: Editions written side by side while later loads are taken in.
+EDITIONS_AT_ONCE = 4
+
+
+def restate_days(arrivals: DataFrame, load_day: dt.date, folder: str, pool: Executor) -> Future:
+    """Take in the scores that arrived on ``load_day`` and restate every exam day that they touch.
+
+    ``{folder}/results`` holds the current score of each result, by exam day, and
+    ``{folder}/editions/load_day=...`` what was stated after each load. Loads come in the order of
+    their days, and no edition is changed later. The edition is written by ``pool`` from the
+    results as they stand now, so the next load needn't wait for it.
+    """
+    spark, number = arrivals.sparkSession, (load_day - dt.date(1970, 1, 1)).days
+    rows = arrivals.select(utc_day("recorded_at").alias("exam_day"), *RESULT_KEY, "ingested_at", "score")
+    results = LatestTable.create(spark, f"{folder}/results", ["exam_day", *RESULT_KEY], ["ingested_at", "score"], rows.schema)
+    results.merge(rows, number)
+    current = results.read()
+
+    def publish() -> DataFrame:
+        touched = [day for (day,) in rows.select("exam_day").distinct().collect()]  # at most one row a day
+        by_day = current.where(F.col("exam_day").isin(touched)).groupBy("exam_day")
+        return write_table(by_day.agg(F.count("*").alias("n_results"), F.avg("score").alias("mean_score")), f"{folder}/editions/load_day={load_day}")
+
+    if number % LOADS_PER_COMPACTION == 0:
+        results.compact()
+    return pool.submit(publish)
+
+
+def restated_daily_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every edition of the daily exam results, as published after each day's arrivals.
+
+    The feed is taken in one day of arrival after another (see :func:`restate_days`). An edition
+    gives the number of all results of its exam day known by then and the mean of their scores.
+    """
+    out = out_dir or run_dir(spark, "restated_daily_results")
+    feed = read_table(spark, data_dir, "scores").withColumn("load_day", utc_day("ingested_at"))
+    feed = write_table(feed, f"{out}/arrivals", partition_by=["load_day"])
+    days = [day for (day,) in feed.select("load_day").distinct().sort("load_day").collect()]
+    with ThreadPoolExecutor(EDITIONS_AT_ONCE) as pool:
+        editions = [restate_days(feed.where(F.col("load_day") == day).drop("load_day"), day, out, pool) for day in days]
+    for edition in editions:
+        edition.result()  # raises what went wrong
+    return spark.read.parquet(f"{out}/editions").select("load_day", "exam_day", "n_results", "mean_score")

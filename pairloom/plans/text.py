@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pairloom.functions.render import render
 from pairloom.functions.text import code_point_length, is_blank_line, normalized_tokens, single_space_split
-from pairloom.operators import actions, phrases, text
+from pairloom.operators import actions, phrases, spelling, text
 from pairloom.operators.approx import heavy_hitters
 from pairloom.operators.custom import flat_map_with
 from pairloom.operators.graph import textrank
@@ -194,6 +194,15 @@ def normalized_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
+def spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likely misspellings: each word for which a more frequent one is a single edit away.
+
+    Case, kind of white space and punctuation around words don't matter. Returns the word, its
+    number of occurrences, the most frequent such other word and that word's occurrences.
+    """
+    return spelling.suggestions(normalized_word_count(spark, data_dir))
+
+
 REPEATED_LINES_SQL = """
 SELECT line, count(*) AS n, count(DISTINCT file_name) AS n_files FROM text_lines GROUP BY line HAVING count(*) >= 2
 """

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pairloom.operators.approx import approx_quantiles, heavy_hitters
+from pairloom.operators.effects import adjusted_means
 from pairloom.operators.graph import bipartite_components, textrank
 from pairloom.plans import learn, school, text
 from pairloom.workspace import run_dir
@@ -187,3 +188,48 @@ def test_classifier_learns_the_pattern(spark, school_with_a_pattern):
     share = np.mean([r.passed for r in test])
     assert np.mean([r.passed == r.predicted for r in test]) > max(share, 1 - share) + 0.2
     assert all(0.0 <= r.probability <= 1.0 for r in rows)
+
+
+@pytest.mark.parametrize("rows", [
+    # Made-up results: two groups that share no test, a test taken twice, one taken once.
+    [("a", "x", 50), ("a", "y", 70), ("b", "x", 40), ("b", "y", 90), ("b", "y", 80), ("c", "y", 10), ("c", "z", 99), ("d", "v", 5), ("d", "w", 6), ("e", "w", 60)],
+    [("a", "x", 50), ("b", "y", 70), ("b", "y", 71)],
+    [("a", "x", 50), ("a", "y", 50), ("b", "x", 0), ("b", "y", 0)],
+    [],
+])
+def test_adjusted_means_match_least_squares(spark, rows):
+    df = spark.createDataFrame(rows, "who string, test string, score int")
+    got = {r.who: (r.n, r.mean, r.level) for r in adjusted_means(df, "who", ["test"], "score").collect()}
+    assert got == {who: (n, pytest.approx(mean), pytest.approx(level, abs=1e-8)) for who, (n, mean, level) in _least_squares(rows).items()}
+
+
+def test_adjusted_student_scores_match_least_squares(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    last = {}
+    for r in spark.read.parquet(f"{folder}/scores.parquet").where("student_id <= 1000000000150").collect():
+        if r.student_id is not None and r.class_name is not None and r.score is not None and 0 <= r.score <= 100:
+            key = (r.student_id, r.class_name.strip(" ").lower(), r.exam, r.recorded_at)
+            last[key] = max(last.get(key, (r.ingested_at, -1)), (r.ingested_at, r.score))
+    own = run_dir(spark, "few_students")
+    spark.read.parquet(f"{folder}/scores.parquet").where("student_id <= 1000000000150").write.parquet(f"{own}/scores.parquet")
+    want = _least_squares([(who, (name, exam), score) for (who, name, exam, _), (_, score) in last.items()])
+    got = {r.student_id: (r.n_results, r.mean_score, r.adjusted_score) for r in learn.adjusted_student_scores(spark, own).collect()}
+    assert len(got) > 50
+    assert got == {who: (n, pytest.approx(mean), pytest.approx(level, abs=1e-7)) for who, (n, mean, level) in want.items()}
+
+
+def _least_squares(rows):
+    """Levels by a dense solver, with one more equation for each group linked through rows."""
+    units, tests = sorted({r[0] for r in rows}), sorted({r[1] for r in rows})
+    group = {t: i for i, t in enumerate(tests)}
+    for unit in units:
+        linked = {group[t] for u, t, _ in rows if u == unit}
+        group = {t: min(linked) if g in linked else g for t, g in group.items()}
+    matrix = np.zeros((len(rows) + len(tests), len(units) + len(tests)))
+    for i, (unit, test, _) in enumerate(rows):
+        matrix[i, units.index(unit)] = matrix[i, len(units) + tests.index(test)] = 1
+        matrix[len(rows) + group[test], len(units) + tests.index(test)] += 1
+    values = np.array([r[2] for r in rows] + [0] * len(tests), float)
+    solved = np.linalg.lstsq(matrix, values, rcond=None)[0] if rows else []
+    own = {u: [v for w, _, v in rows if w == u] for u in units}
+    return {u: (len(own[u]), np.mean(own[u]), solved[i]) for i, u in enumerate(units)}

@@ -6,12 +6,14 @@ import os
 import unicodedata
 from collections import Counter
 
+import duckdb
 import pytest
 import regex
+from pyspark.sql import functions as F
 
-from pairloom.operators import graph, keyed
+from pairloom.operators import graph, keyed, spelling
 from pairloom.plans import activity, numbers, school, terms, text
-from tests.sqlcheck import assert_matches_sql
+from tests.sqlcheck import assert_matches_sql, multiset
 
 MODULES = {module.__name__.rsplit(".", 1)[-1]: module for module in (school, terms, text, numbers, activity)}
 PAIRS = []
@@ -25,6 +27,10 @@ def test_pairs_found():
     assert len(PAIRS) >= 55
 
 
+# Takes in every day of arrival on its own, so it is tested below on a feed of a few days.
+PAIRS = [pair for pair in PAIRS if pair[1] != "restated_daily_results"]
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 @pytest.mark.parametrize("module,name,sql", PAIRS, ids=[f"{m}.{n}" for m, n, _ in PAIRS])
 def test_job_matches_sql(spark, data_root, folder, module, name, sql):
@@ -134,3 +140,61 @@ def test_cached_word_counts_agree_with_plain_ones(spark, data_root):
     got = text.cached_word_count_reuse(spark, path).collect()
     assert {r.name: r.n for r in got if r.kind == "word"} == {r.word: r.n for r in text.word_count(spark, path).collect()}
     assert sum(r.n for r in got if r.kind == "file") == sum(r.n for r in got if r.kind == "word")
+
+
+def test_restated_results_match_sql_over_a_few_loads(spark, data_root, scratch_dir):
+    # Made-up scores: late ones, corrections, a tie on arrival, repeats and nulls.
+    rows = [
+        (1, "a", "lab", "2026-09-01 10:00", "2026-09-01 23:59:59", 50),
+        (1, "a", "lab", "2026-09-01 10:00", "2026-09-02 00:00:00", 70),
+        (1, "a", "lab", "2026-09-01 10:00", "2026-09-02 00:00:00", 60),
+        (None, "a", "lab", "2026-09-01 10:00", "2026-09-01 12:00", None),
+        (None, "a", "lab", "2026-09-01 10:00", "2026-09-04 12:00", 999),
+        (2, None, "quiz-01", "2026-09-02 10:00", "2026-09-02 12:00", None),
+        (2, None, "quiz-01", "2026-09-02 10:00", "2026-09-02 12:00", None),
+        (3, "b", "final", "2026-09-01 11:00", "2026-09-04 13:00", -1),
+        (3, "b", "final", "2026-09-03 11:00", "2026-09-21 13:00", 10),
+        (2, None, "quiz-01", "2026-09-02 10:00", "2026-09-21 12:00", 30),
+    ]
+    table = spark.createDataFrame(rows, "student_id long, class_name string, exam string, recorded_at string, ingested_at string, score int")
+    table = table.withColumn("recorded_at", F.to_timestamp("recorded_at")).withColumn("ingested_at", F.to_timestamp("ingested_at"))
+    table.write.parquet(f"{scratch_dir}/scores")
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"CREATE VIEW scores AS SELECT * FROM read_parquet('{scratch_dir}/scores/*.parquet')")
+    spark.read.parquet(f"{scratch_dir}/scores").write.parquet(f"{scratch_dir}/tables/scores.parquet")
+    got = terms.restated_daily_results(spark, f"{scratch_dir}/tables")
+    want = con.execute(terms.RESTATED_DAILY_RESULTS_SQL).fetchall()
+    assert len(want) == 6 and multiset(got.collect()) == multiset(want)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_suggestions_match_pairs_of_words(spark, data_root, folder):
+    lines = [r.line for r in spark.read.parquet(os.path.join(data_root, folder, "text_lines.parquet")).collect()]
+    counts = Counter(w for line in lines for w in _normalized(line))
+    assert _suggested(text.spelling_suggestions(spark, os.path.join(data_root, folder))) == _one_edit_away(counts)
+
+
+def test_suggestions_for_made_up_words(spark):
+    # Made-up words: each kind of edit, runs of a letter, ties, one-letter words and an emoji.
+    counts = dict(abcd=1, abdc=5, abc=3, abbc=4, abxd=5, a=2, b=7, aa=1, é=1, e=9, ba=2, ab=2, word=8, wrod=1, wdro=1, words=8)
+    counts["wo😀rd"] = 2
+    words = spark.createDataFrame(list(counts.items()), "word string, n long")
+    assert _suggested(spelling.suggestions(words)) == _one_edit_away(counts)
+
+
+def _suggested(df):
+    return {(r.word, r.n, r.suggestion, r.suggestion_n) for r in df.collect()}
+
+
+def _one_edit_away(counts):
+    """Try every edit of every word with every letter there is."""
+    letters, found = sorted({c for w in counts for c in w}), set()
+    for word, n in counts.items():
+        cuts = [(word[:i], word[i:]) for i in range(len(word) + 1)]
+        near = {a + b[1:] for a, b in cuts if b} | {a + b[1] + b[0] + b[2:] for a, b in cuts if len(b) > 1}
+        near |= {a + c + b for a, b in cuts for c in letters} | {a + c + b[1:] for a, b in cuts if b for c in letters}
+        more = [(-counts[w], w) for w in near if counts.get(w, 0) > n]
+        if more:
+            found.add((word, n, min(more)[1], -min(more)[0]))
+    return found

@@ -17,6 +17,8 @@ BLOCK, COLUMNS = 512, 4096
 SPARSE = 16
 #: Share of the hash space whose n-grams tell most sets without a partner; over a fifth.
 SEEN = 0.3
+#: Leaves out the low 16 bits of an n-gram's hash. Where two then agree, a set is kept that could have gone.
+SHORT = -1 << 16
 #: Bits of the map of likely texts: 16 MB.
 BITS = 1 << 27
 #: Odd multiplier that tells the places of a word in an n-gram apart.
@@ -134,12 +136,15 @@ def candidate_groups(sets: DataFrame, percent: int) -> DataFrame:
 
     With n-grams ordered from rare to common, two linked sets share one of the first few of
     each. All sets that have such an n-gram among their first are connected through the least.
+    Where no other set has any of the first few, a set is in no group.
     """
     grams = sets.select("key", F.size("grams").alias("n"), F.explode("grams").alias("gram"))
     counts = grams.groupBy("gram").agg(F.count("*").alias("sets"))
-    place = F.row_number().over(Window.partitionBy("key").orderBy("sets", "gram"))
-    first = grams.join(counts, "gram").withColumn("place", place).where(100 * (F.col("place") - 1) <= (100 - percent) * F.col("n"))
-    first = written(first.where("sets > 1").select("gram", "key"), "rare_grams")
+    own = Window.partitionBy("key")
+    # those of no other set come first, so only their number is needed
+    place = F.col("n") - F.count("*").over(own) + F.row_number().over(own.orderBy("sets", "gram"))
+    first = grams.join(counts.where("sets > 1"), "gram").withColumn("place", place)
+    first = written(first.where(100 * (F.col("place") - 1) <= (100 - percent) * F.col("n")).select("gram", "key"), "rare_grams")
     least = first.groupBy("gram").agg(F.min("key").alias("least"))
     return connected_components(first.join(least, "gram").where("key != least").select("key", "least").distinct())
 
@@ -186,12 +191,11 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     rows = written(texts.select("id", "hash", gram_sets("text", size, 0).alias("set")).select("id", "hash", "set.key", "set.n"), "gram_sets")
     sets = rows.where("n > 0").groupBy("key").agg(F.max("n").alias("n"), F.min("hash").alias("hash"))
     seen = texts.select(gram_sets("text", size, SEEN).alias("set")).select("set.key", F.explode("set.grams").alias("gram"))
+    seen = seen.withColumn("gram", F.col("gram").bitwiseAND(SHORT))
     likely = written(without_loners(seen, sets, percent).select("hash"), "likely_sets")
     near = texts.select("hash", "text").where(perhaps_in(likely)("hash"))
     likely = near.join(likely, "hash", "left_semi").groupBy("hash").agg(F.any_value("text").alias("text"))
-    likely = written(likely.select(gram_sets("text", size).alias("set")).select("set.*"), "likely_sets")
-    left = without_loners(likely.select("key", F.explode("grams").alias("gram")), likely.select("key", "n"), percent)
-    likely = written(likely.join(written(left.select("key"), "likely_sets"), "key", "left_semi").select("key", "grams"), "likely_sets")
+    likely = written(likely.select(gram_sets("text", size).alias("set")).select("set.key", "set.grams"), "likely_sets")
     links = written(set_links(likely, written(candidate_groups(likely, percent), "candidate_groups"), percent), "set_links")
     roots = connected_components(links).select(F.col("node").alias("key"), "root")
     least = rows.where("n > 0").groupBy("key").agg(F.min("id").alias("least"))

@@ -93,9 +93,10 @@ def near_fingerprints(prints: DataFrame, distance: int, segments: int = 2, dense
     probes = union([prints.select(F.lit(i).alias("segment"), "print", flipped(ball(*bounds[i]), part(i)).alias("key")) for i in range(segments)])
     crowded = written(table.groupBy("segment", "key").count().where(F.col("count") > dense).drop("count"), "crowded_segments")
     some_crowded = not crowded.isEmpty()
+    # Spark takes the exploded probes for as small as the fingerprints and would broadcast them all
     links = (
         (table.join(crowded, ["segment", "key"], "left_anti") if some_crowded else table)
-        .join(probes, ["segment", "key"])
+        .join(probes.hint("merge"), ["segment", "key"])
         .where((F.col("print") != F.col("match")) & (F.bit_count(F.col("print").bitwiseXOR(F.col("match"))) <= distance))
         .select(F.least("print", "match").alias("a"), F.greatest("print", "match").alias("b"))
     )
@@ -126,9 +127,10 @@ def near_duplicates(
     prints = written(docs.select(F.col(id_col).alias("id"), fingerprint(text_col, shingle).alias("fingerprint")), "fingerprints")
     groups = written(prints.groupBy("fingerprint").agg(F.min("id").alias("least")), "fingerprints")
     roots = connected_components(near_fingerprints(groups.select("fingerprint"), distance, dense=dense))
-    linked = groups.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
+    # stored fingerprints take many times their files' size in a broadcast, so these tables are merged
+    linked = groups.join(roots.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint", "left").withColumn(
         "root", F.coalesce("root", "fingerprint")
     )
     least = linked.groupBy("root").agg(F.min("least").alias("component"))
     component = linked.join(least, "root").select("fingerprint", "component")
-    return prints.join(component, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component")
+    return prints.join(component.hint("merge"), "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component")

@@ -10,6 +10,7 @@ import pytest
 
 from pairloom.llm import decontaminate, mixing, neighbours, sharding, simhash
 from pairloom.llm.components import connected_components
+from pairloom.llm.staging import written
 
 WORDS = "the of and cat dog runs home fast slow red blue".split()
 
@@ -47,6 +48,13 @@ def test_near_fingerprints_connect_what_is_close(spark, distance, dense):
     assert {v: found.get(v, v) for v in signed} == root
 
 
+def test_near_fingerprints_broadcast_no_probes(spark, capsys):
+    """Each fingerprint is looked up in dozens of places, so a broadcast of these would fill the driver's memory."""
+    simhash.near_fingerprints(written(spark.range(100), "prints"), 2).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_duplicates_keep_every_row(docs):
     rows = simhash.near_duplicates(docs).collect()
     found = {r["doc_id"]: r["component"] for r in rows}

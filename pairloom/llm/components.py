@@ -17,12 +17,13 @@ def with_least(links: DataFrame, total: int) -> DataFrame:
 
     A join would gather all links of a hub in one task. There are at most as many hubs as
     ``HUB_SHARE``, twice that where links are listed from both ends, so theirs are broadcast.
+    All others are merged: they can be as many as the links, however small their files are.
     """
     least = links.groupBy("node").agg(F.min("root").alias("to"), F.count("*").alias("links"))
     hub = F.col("links") * HUB_SHARE > total
     hubs = F.broadcast(least.where(hub).select("node", "to"))
     others = least.where(~hub).select("node", "to")
-    return links.join(hubs, "node").unionAll(links.join(hubs, "node", "left_anti").join(others, "node"))
+    return links.join(hubs, "node").unionAll(links.join(hubs, "node", "left_anti").join(others.hint("merge"), "node"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         following = written(smaller.distinct(), "links")
         before, total = total, following.count()
-        if before == total and following.join(edges, ["node", "root"], "left_anti").isEmpty():
+        if before == total and following.join(edges.hint("merge"), ["node", "root"], "left_anti").isEmpty():
             roots = following.select(F.col("root").alias("node"), "root").distinct()
             return following.unionAll(roots)
         edges = following

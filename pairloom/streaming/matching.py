@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import contextlib
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pairloom.operators.timeline import from_micros, micros
+from pairloom.operators.upsert import committed_ids
 from pairloom.streaming.jobs import _aggregate_to_table, _start, read_running
 from pairloom.workspace import ship_package
 
@@ -26,20 +29,51 @@ def score_corrections(
     values. Rows delivered again change nothing. A row is kept until no correction can match it
     any more. ``disorder`` is how far a row may come behind the latest arrival time of earlier
     batches; later ones are dropped.
-    """
 
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        at = f"{name}_ingested_at"
-        key = [F.col(c).alias(f"{name}_{c}") for c in RESULT_KEY]
-        return rows.select(*key, F.col("score").alias(f"{name}_score"), F.col("ingested_at").alias(at)).withWatermark(at, disorder).dropDuplicates()
-
-    later = (F.col("new_ingested_at") > F.col("old_ingested_at")) & (F.col("new_ingested_at") <= F.col("old_ingested_at") + F.expr(f"INTERVAL {hours} HOURS"))
-    match = later & ~F.col("old_score").eqNullSafe(F.col("new_score"))
-    for column in RESULT_KEY:
-        match = match & F.col(f"old_{column}").eqNullSafe(F.col(f"new_{column}"))
-    pairs = side(scores, "old").join(side(corrections, "new"), match)
-    found = pairs.select(*[F.col(f"old_{c}").alias(c) for c in RESULT_KEY], "old_score", "old_ingested_at", "new_score", "new_ingested_at")
-    return _start(found.writeStream.outputMode("append").format("parquet").option("path", path), checkpoint, available_now)
+    The rows kept after each batch are a table in ``{checkpoint}/kept``, where a row that came in both
+    streams stands once. A batch is joined to them as a whole, and only results with several rows
+    are. A batch that runs again adds just the pairs that ``path`` lacks.
+    """
+    columns, roles = [*RESULT_KEY, "score", "ingested_at"], ["old", "new", "was_old", "was_new"]
+    kept, at, span = f"{checkpoint}/kept", F.col("ingested_at"), F.expr(f"INTERVAL {hours} HOURS")
+
+    def side(rows: DataFrame, role: str) -> DataFrame:
+        return rows.select(*columns, *[F.lit(r == role).alias(r) for r in roles])
+
+    def keep(batch: DataFrame, batch_id: int, earlier: list[int]) -> None:
+        rows = batch
+        if earlier:
+            known = batch.sparkSession.read.parquet(f"{kept}/id={earlier[-1]}").select(*columns, "old", "new")
+            latest = known.agg(*[F.max(F.when(F.col(r), F.unix_micros(at))) for r in ("old", "new")]).first()
+            if None not in latest:
+                passed = F.timestamp_micros(F.lit(min(latest))) - F.expr(f"INTERVAL {disorder}")
+                known = known.withColumns({"old": F.col("old") & (at + span >= passed), "new": F.col("new") & (at >= passed)}).where("old or new")
+                rows = rows.where(at >= passed)
+            rows = rows.unionByName(known.withColumns({"was_old": F.col("old"), "was_new": F.col("new")}))
+        rows = rows.withColumn("result", F.xxhash64(*RESULT_KEY)).repartition("result")
+        rows = rows.groupBy("result", *columns).agg(*[F.max(r).alias(r) for r in roles])
+        several = F.count("*").over(Window.partitionBy("result")) > 1
+        rows.withColumn("several", several).write.mode("append").parquet(f"{kept}/id={batch_id}")
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        spark, done = batch.sparkSession, committed_ids(batch.sparkSession, kept)
+        if batch_id not in done:
+            keep(batch, batch_id, [i for i in done if i < batch_id])
+        rows = spark.read.parquet(f"{kept}/id={batch_id}").where("several")
+        old, new = (rows.where(r).select("result", *[F.col(c).alias(f"{r}_{c}") for c in columns], f"was_{r}") for r in ("old", "new"))
+        pair = (F.col("new_ingested_at") > F.col("old_ingested_at")) & (F.col("new_ingested_at") <= F.col("old_ingested_at") + span)
+        pair = pair & ~F.col("old_score").eqNullSafe(F.col("new_score")) & ~(F.col("was_old") & F.col("was_new"))
+        for column in RESULT_KEY:
+            pair = pair & F.col(f"old_{column}").eqNullSafe(F.col(f"new_{column}"))
+        found = old.join(new.hint("merge"), "result").where(pair)
+        found = found.select(*[F.col(f"old_{c}").alias(c) for c in RESULT_KEY], "old_score", "old_ingested_at", "new_score", "new_ingested_at").distinct()
+        if batch_id in done:  # this batch ran before, perhaps up to its end
+            with contextlib.suppress(AnalysisException):  # nothing was written yet
+                found = found.subtract(spark.read.schema(found.schema).parquet(path))
+        found.write.mode("append").parquet(path)
+
+    both = side(scores, "old").unionByName(side(corrections, "new"))
+    return _start(both.writeStream.outputMode("append").foreachBatch(match), checkpoint, available_now)
 
 
 #: Steps of the funnel, in the order in which events of one instant count.

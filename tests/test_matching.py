@@ -1,6 +1,7 @@
 """Corrections and funnels as streams cut into batches, against loops over all rows; phrases and keywords on made-up lines."""
 
 import datetime as dt
+import os
 import random
 from collections import Counter
 
@@ -66,6 +67,18 @@ def test_corrections_equal_the_match_over_the_whole_feed(spark, scratch_dir):
     assert got == Counter(pairs)
 
 
+def test_corrections_keep_one_table_of_rows_that_can_still_match(spark, scratch_dir):
+    # made up: one result graded anew every three days; the last batch runs a second time, as after a crash
+    rows = [(1, "a", "final", i, START, START + dt.timedelta(days=3 * i)) for i in range(12)]
+    run = lambda s: matching.score_corrections(s(), s(), f"{scratch_dir}/t", f"{scratch_dir}/c")
+    streamed(spark, rows, SCORES, scratch_dir, [4, 8], run)
+    for name in ("2", ".2.crc"):
+        os.remove(f"{scratch_dir}/c/commits/{name}")
+    jobs.run_to_end(run(lambda: jobs.read_stream(spark, f"{scratch_dir}/feed/*", spark.createDataFrame([], SCORES).schema)))
+    assert sorted(r["score"] for r in spark.read.parquet(f"{scratch_dir}/c/kept/id=2").collect()) == [5, 6, 7, 8, 9, 10, 11]
+    assert spark.read.parquet(f"{scratch_dir}/t").count() == 11 + 10
+
+
 def test_state_of_finished_attempts_is_released(spark, scratch_dir):
     rows = [(i, i, START + dt.timedelta(days=i), "view") for i in range(12)]  # made up: a new user each day
     streamed(spark, rows, EVENTS, scratch_dir, [4, 8], lambda stream: matching.event_funnel(stream(), f"{scratch_dir}/t", f"{scratch_dir}/c"))

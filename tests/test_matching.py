@@ -99,6 +99,15 @@ def test_keywords_of_equal_weight_are_ordered_by_word(spark, scratch_dir):
     assert found == ["aa", "zz"]
 
 
+def test_keywords_of_a_longer_text_are_sorted_in_more_parts(spark, scratch_dir, monkeypatch):
+    lines_table(spark, scratch_dir, [(f"f{i}", 1, f"all w{i} w{i} x{i % 3}") for i in range(20)])
+    whole = text.file_keywords(spark, scratch_dir)
+    monkeypatch.setattr(text, "CHARACTERS_PER_TASK", 50)
+    parted = text.file_keywords(spark, scratch_dir)
+    assert len(whole.inputFiles()) == 1 < len(parted.inputFiles())
+    assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, parted.collect()))
+
+
 def test_phrases_stay_within_a_line_and_may_overlap(spark, scratch_dir):
     # made up: lines that share a name and number, doubled spaces, and a phrase over a line's end
     rows = [("f", 1, " a  b a b a"), ("f", 1, " a  b a b a"), ("f", 2, "x a"), ("f", 2, "b y"), ("f", 3, "b a"), ("f", 2500, "a b.")]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairloom.operators import timeline, validate
-from pairloom.operators.upsert import LatestTable
+from pairloom.operators.upsert import BucketedLatestTable
 from pairloom.plans.school import utc_day, valid_score
 from pairloom.sources.files import read_table, write_table
 from pairloom.workspace import run_dir
@@ -176,21 +176,25 @@ SELECT load_day, exam_day, count(*) AS n_results, avg(last.score) AS mean_score
 
 #: Loads after which the table of current results is folded into one folder again.
 LOADS_PER_COMPACTION = 20
+#: Rows of the whole feed for each bucket of the table of current results.
+ROWS_PER_BUCKET = 2_000_000
 #: Editions written side by side while later loads are taken in.
 EDITIONS_AT_ONCE = 4
 
 
-def restate_days(arrivals: DataFrame, load_day: dt.date, folder: str, pool: Executor) -> Future:
+def restate_days(arrivals: DataFrame, load_day: dt.date, results: BucketedLatestTable, folder: str, pool: Executor) -> Future:
     """Take in the scores that arrived on ``load_day`` and restate every exam day that they touch.
 
-    ``{folder}/results`` holds the current score of each result, by exam day, and
+    ``results`` holds the current score of each result, by exam day, and
     ``{folder}/editions/load_day=...`` what was stated after each load. Loads come in the order of
     their days, and no edition is changed later. The edition is written by ``pool`` from the
     results as they stand now, so the next load needn't wait for it.
+
+    A late score restates a whole exam day, so results are read many times over. They lie in
+    buckets, and only the sums of each exam day are exchanged.
     """
-    spark, number = arrivals.sparkSession, (load_day - dt.date(1970, 1, 1)).days
-    rows = arrivals.select(utc_day("recorded_at").alias("exam_day"), *RESULT_KEY, "ingested_at", "score")
-    results = LatestTable.create(spark, f"{folder}/results", ["exam_day", *RESULT_KEY], ["ingested_at", "score"], rows.schema)
+    number = (load_day - dt.date(1970, 1, 1)).days
+    rows = arrivals.select(*results.schema.fieldNames())
     results.merge(rows, number)
     current = results.read()
 
@@ -211,11 +215,15 @@ def restated_daily_results(spark: SparkSession, data_dir: str, out_dir: str | No
     gives the number of all results of its exam day known by then and the mean of their scores.
     """
     out = out_dir or run_dir(spark, "restated_daily_results")
-    feed = read_table(spark, data_dir, "scores").withColumn("load_day", utc_day("ingested_at"))
-    feed = write_table(feed, f"{out}/arrivals", partition_by=["load_day"])
-    days = [day for (day,) in feed.select("load_day").distinct().sort("load_day").collect()]
+    feed = read_table(spark, data_dir, "scores").select(utc_day("recorded_at").alias("exam_day"), *RESULT_KEY, "ingested_at", "score")
+    feed = write_table(feed.withColumn("load_day", utc_day("ingested_at")), f"{out}/arrivals", partition_by=["load_day"])
+    loads = feed.groupBy("load_day").count().sort("load_day").collect()
+    buckets = 1 + sum(n for _, n in loads) // ROWS_PER_BUCKET
+    key, order = ["exam_day", *RESULT_KEY], ["ingested_at", "score"]
+    results = BucketedLatestTable(spark, f"{out}/results", key, order, feed.drop("load_day").schema, buckets)
     with ThreadPoolExecutor(EDITIONS_AT_ONCE) as pool:
-        editions = [restate_days(feed.where(F.col("load_day") == day).drop("load_day"), day, out, pool) for day in days]
+        editions = [restate_days(feed.where(F.col("load_day") == day), day, results, out, pool) for day, _ in loads]
+    results.forget()
     for edition in editions:
         edition.result()  # raises what went wrong
     return spark.read.parquet(f"{out}/editions").select("load_day", "exam_day", "n_results", "mean_score")

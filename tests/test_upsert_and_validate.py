@@ -6,7 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from pairloom.operators.upsert import LatestTable, keep_greatest
+from pairloom.operators.upsert import BucketedLatestTable, LatestTable, keep_greatest
 from pairloom.operators.validate import validate_scores
 
 SCHEMA = "student_id bigint, class_name string, exam string, recorded_at timestamp, score int, ingested_at timestamp"
@@ -70,3 +70,18 @@ def test_validation_reasons_follow_check_order(spark):
     got = [r.reason for r in validate_scores(scores, students, classes).collect()]
     assert Counter(got) == Counter(["missing_student_id", "unknown_student", "unknown_class", "unknown_class",
                                     "missing_score", "score_out_of_range", "score_out_of_range", None, None, None])
+
+
+def test_bucketed_table_is_read_without_exchanging_rows(spark, scratch_dir):
+    schema = spark.createDataFrame([], "k long, name string, at int, v int").schema
+    table = BucketedLatestTable(spark, f"{scratch_dir}/t", ["k", "name"], ["at", "v"], schema, buckets=3)
+    assert table.read().count() == 0
+    batches = [[(1, "a", 1, 5), (1, "a", 1, 7), (None, None, 1, None)], [(1, "a", 0, 9), (2, "a", 2, 1)], [(None, None, 1, 3)]]
+    for i, rows in enumerate([*batches, batches[1]]):  # the last batch is delivered again
+        table.merge(spark.createDataFrame(rows, schema), i % 3)
+        if i == 1:
+            table.compact()
+    current = table.read()
+    assert {tuple(r) for r in current.collect()} == {(1, "a", 1, 7), (2, "a", 2, 1), (None, None, 1, 3)} and current.count() == 3
+    assert "Exchange" not in current._jdf.queryExecution().executedPlan().toString()
+    table.forget()

@@ -8,16 +8,21 @@ shared folder so lineage stays short and a lost executor recomputes at most one
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pairloom.operators.actions import stored
 from pairloom.sources.files import write_table
-from pairloom.workspace import run_dir
+from pairloom.workspace import run_dir, ship_package
 
 LINKS_PER_TASK = 200_000
+#: Links between two blocks of nodes, on average, and nodes of a block at most, or nearly so.
+LINKS_PER_PAIR = 1_000_000
+NODES_PER_BLOCK = 500_000
 
 
 def stepping_session(spark: SparkSession, partitions: int) -> SparkSession:
@@ -72,6 +77,20 @@ def bipartite_components(links: DataFrame, node: str, via: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/components")
 
 
+def packed_links(links: pa.Table) -> pa.Table:
+    """The links between two blocks of nodes as arrays, in rows of at most ``LINKS_PER_PAIR``."""
+    columns = [links[c].to_numpy() for c in ("from", "to", "s")]
+    starts = range(0, len(links), LINKS_PER_PAIR)
+    arrays = [pa.array([column[i : i + LINKS_PER_PAIR].tobytes() for i in starts], pa.binary()) for column in columns]
+    return pa.table([links["src"].slice(0, len(starts)), links["dst"].slice(0, len(starts)), *arrays], ["src", "dst", "from", "to", "s"])
+
+
+def state_row(block: int, sq: np.ndarray, x: np.ndarray, r: np.ndarray, p: np.ndarray, change: float) -> pa.Table:
+    """State of all nodes of one block."""
+    vectors = {name: pa.array([v.tobytes()], pa.binary()) for name, v in (("sq", sq), ("x", x), ("r", r), ("p", p))}
+    return pa.table({"block": pa.array([block], pa.int32()), **vectors, "change": pa.array([change], pa.float64())})
+
+
 def textrank(
     pairs: DataFrame,
     a: str,
@@ -96,111 +115,106 @@ def textrank(
     distribution and stops when a step changes the scores by less than ``tolerance`` in
     L1.
 
-    Each step is one join of the node vector with the edge list (stored by source, plus one self-loop per node that carries the node's own state) and one
-    aggregation per destination, so the vector appears once per step in the plan. The
-    links of a node with more than an even per-task share are salted into several
-    pieces, so a very common word does not put its whole neighbourhood in one task.
+    Nodes are dealt into blocks by hash, and the links between each two blocks are stored
+    together as arrays. A step joins each block of the node vector with the links that leave it,
+    and adds up one partial vector for each pair of blocks. So it exchanges a few copies of the
+    vector, however many links there are, and the links stay where they are.
     """
-    # Count each undirected edge once under a canonical (lo, hi) orientation, then list
-    # it in both directions: the pair rows are produced and shuffled once.
+    # Count each undirected edge once under a canonical (lo, hi) orientation.
     lo, hi = F.least(F.col(a), F.col(b)), F.greatest(F.col(a), F.col(b))
-    undirected = (
-        pairs.where(F.col(a) != F.col(b)).groupBy(lo.alias("lo"), hi.alias("hi"))
-        .agg(F.count(F.lit(1)).cast("double").alias("w")).persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    weights = undirected.select(F.col("lo").alias("src"), F.col("hi").alias("dst"), "w").unionByName(
-        undirected.select(F.col("hi").alias("src"), F.col("lo").alias("dst"), "w")
-    )
-    degree = weights.groupBy("src").agg(F.sum("w").alias("deg"), F.count(F.lit(1)).alias("fan")).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    totals = degree.agg(F.count(F.lit(1)).alias("n"), F.sum("deg").alias("total"), F.sum("fan").alias("links")).first()
-    n, total = totals["n"], totals["total"]
-    if not n:
-        return pairs.sparkSession.createDataFrame([], f"{node} string, score double")
-    # The edge list is read by every step, so its partition count is set from its size.
-    # Hot nodes: a node with more links than an even share of one task is split into
-    # k = ceil(fan / share) salted pieces, and its vector entry is sent to each piece.
-    # At most `partitions` nodes can exceed the share, so the replication stays small.
-    partitions = max(1, math.ceil(totals["links"] / LINKS_PER_TASK))
-    share = max(math.ceil(totals["links"] / partitions), 1)
-    roots = degree.select(
-        F.col("src").alias("node"), F.sqrt("deg").alias("sq"), F.ceil(F.col("fan") / F.lit(share)).cast("int").alias("k")
-    )
-    links = (
-        weights.join(roots.select(F.col("node").alias("src"), F.col("sq").alias("sq_src"), F.col("k").alias("k_src")), "src")
-        .join(roots.select(F.col("node").alias("dst"), F.col("sq").alias("sq_dst")), "dst")
-        .select(
-            "src", F.pmod(F.xxhash64("dst"), F.col("k_src")).cast("int").alias("salt"), "dst",
-            (F.col("w") / (F.col("sq_src") * F.col("sq_dst"))).alias("s"), F.lit(False).alias("own"),
-        )
-    )
-    loops = roots.select(
-        F.col("node").alias("src"), F.lit(0).alias("salt"), F.col("node").alias("dst"), F.lit(0.0).alias("s"), F.lit(True).alias("own")
-    )
     spark = pairs.sparkSession
+    ship_package(spark)
     folder = run_dir(spark, "textrank")
-    write_table(links.unionByName(loops), f"{folder}/links")
-    write_table(roots, f"{folder}/nodes")
-    undirected.unpersist()
-    degree.unpersist()
-    session = stepping_session(spark, partitions)
-    edges = placed(session.read.parquet(f"{folder}/links"), partitions, "src", "salt")
-    roots = session.read.parquet(f"{folder}/nodes")
-
-    d = damping
-    base = (1.0 - d) / n
-    fields = ("sq", "k", "x", "r", "p")
-
-    def step_through(state: DataFrame, alpha: float | None) -> DataFrame:
-        """Join the vector to the edges, sum s * v per destination and update the state.
-        ``alpha`` None computes the initial residual and direction instead."""
-        vector = F.col("x") if alpha is None else F.col("p")
-        vec = state.select(
-            F.col("node").alias("src"), F.explode(F.sequence(F.lit(0), F.col("k") - 1)).alias("salt"), *fields, vector.alias("__v")
-        )
-        spread = edges.join(vec, ["src", "salt"])
-        agg = spread.groupBy(F.col("dst").alias("node")).agg(
-            F.sum(F.col("s") * F.col("__v")).alias("__sv"),
-            *[F.max(F.when(F.col("own"), F.col(f))).alias(f"__own_{f}") for f in fields],
-        )
-        own = {f: F.col(f"__own_{f}") for f in fields}
-        sv = F.col("__sv")
-        if alpha is None:
-            residual = F.lit(base) / own["sq"] - own["x"] + F.lit(d) * sv
-            return agg.select("node", own["sq"].alias("sq"), own["k"].alias("k"), own["x"].alias("x"),
-                              residual.alias("r"), residual.alias("p"), F.lit(0.0).alias("__change"))
-        return agg.select(
-            "node",
-            own["sq"].alias("sq"),
-            own["k"].alias("k"),
-            (own["x"] + F.lit(alpha) * own["p"]).alias("x"),
-            (own["r"] - F.lit(alpha) * (own["p"] - F.lit(d) * sv)).alias("r"),
-            own["p"].alias("p"),
-            (F.abs(F.lit(alpha) * own["p"]) * own["sq"]).alias("__change"),
-        )
-
-    # Start from the degree distribution r = deg / total, i.e. z = sq / total.
-    start = roots.select(
-        "node", "sq", "k", (F.col("sq") / F.lit(total)).alias("x"), F.lit(0.0).alias("r"), F.lit(0.0).alias("p")
-    )
-    state = stored(step_through(start, None)).drop("__change")
+    edges = write_table(pairs.where(F.col(a) != F.col(b)).groupBy(lo.alias("lo"), hi.alias("hi")).agg(F.count("*").cast("double").alias("w")), f"{folder}/edges")
+    degree = edges.select(F.explode(F.array("lo", "hi")).alias("node"), "w").groupBy("node").agg(F.sum("w").alias("deg"))
+    degree = write_table(degree, f"{folder}/degrees")
+    n, total = degree.agg(F.count("*"), F.sum("deg")).first()
+    if not n:
+        return spark.createDataFrame([], f"{node} string, score double")
+    blocks = max(math.ceil(math.sqrt(2 * edges.count() / LINKS_PER_PAIR)), math.ceil(n / NODES_PER_BLOCK))
+    place = F.row_number().over(Window.partitionBy("block").orderBy("node")) - 1
+    nodes = degree.select("node", F.sqrt("deg").alias("sq"), F.pmod(F.xxhash64("node"), F.lit(blocks)).cast("int").alias("block"))
+    nodes = write_table(nodes.withColumn("place", place), f"{folder}/nodes")
+
+    low, high = (nodes.select(F.col("node").alias(end), F.struct("block", "place", "sq").alias(f"{end}_at")) for end in ("lo", "hi"))
+    ends = edges.join(low, "lo").join(high, "hi").withColumn("s", F.col("w") / (F.col("lo_at.sq") * F.col("hi_at.sq")))
+    both = F.array(*[F.struct(F.col(x).alias("src"), F.col(y).alias("dst")) for x, y in (("lo_at", "hi_at"), ("hi_at", "lo_at"))])
+    links = ends.select(F.explode(both).alias("link"), "s")
+    links = links.select(*[F.col(f"link.{x}.{y}").alias(z) for x, y, z in (("src", "block", "src"), ("dst", "block", "dst"), ("src", "place", "from"), ("dst", "place", "to"))], "s")
+    write_table(links.groupBy("src", "dst").applyInArrow(packed_links, "src int, dst int, from binary, to binary, s binary"), f"{folder}/links")
+
+    d, base, vectors = damping, (1.0 - damping) / n, ["sq", "x", "r", "p"]
+    state_type = "block int, sq binary, x binary, r binary, p binary, change double"
+
+    def begin(block: pa.Table) -> pa.Table:
+        # Start from the degree distribution r = deg / total, i.e. z = sq / total.
+        sq = block.sort_by("place")["sq"].to_numpy()
+        x = sq / total
+        return state_row(block["block"][0].as_py(), sq, x, np.zeros(len(x)), x, 0.0)
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums = []
+            for v, *link in zip(*[batch[c] for c in ("v", "from", "to", "s")]):
+                if link[0].is_valid:
+                    source, target, s = (np.frombuffer(x.as_buffer(), kind) for x, kind in zip(link, (np.int32, np.int32, np.float64)))
+                    sums.append(np.bincount(target, s * np.frombuffer(v.as_buffer())[source]).tobytes())
+                else:
+                    sums.append(b"")
+            yield pa.RecordBatch.from_arrays([batch["dst"], pa.array(sums, pa.binary()), *[batch[c] for c in vectors]], ["block", "sums", *vectors])
+
+    def updated(alpha: float | None, beta: float):
+        """Add up s * v of each node and update its state; ``alpha`` None computes the initial residual and direction."""
+
+        def update(parts: pa.Table) -> pa.Table:
+            own = parts.filter(parts["sq"].is_valid())
+            sq, x, r, p = (np.frombuffer(own[c][0].as_buffer()) for c in vectors)
+            sv = np.zeros(len(sq))
+            for part in parts["sums"]:
+                part = np.frombuffer(part.as_buffer())
+                sv[: len(part)] += part
+            if alpha is None:
+                r = base / sq - x + d * sv
+                return state_row(parts["block"][0].as_py(), sq, x, r, r, 0.0)
+            change = float(np.sum(np.abs(alpha * p) * sq))
+            x, r = x + alpha * p, r - alpha * (p - d * sv)
+            return state_row(parts["block"][0].as_py(), sq, x, r, r + beta * p, change)
+
+        return update
+
+    session = stepping_session(spark, blocks * blocks)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "8")  # a row holds a whole block
+    links = placed(session.read.parquet(f"{folder}/links"), blocks * blocks, "src", "dst")
+
+    def step_through(state: DataFrame, alpha: float | None, beta: float = 0.0) -> DataFrame:
+        """Multiply the direction ``p`` by all links and update the state, which goes along with one copy of it."""
+        sent = state.withColumn("dst", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        own = [F.when(F.col("block") == F.col("dst"), F.col(c)).alias(c) for c in vectors]
+        joined = sent.select(F.col("block").alias("src"), "dst", F.col("p").alias("v"), *own).join(links, ["src", "dst"], "left")
+        sums = joined.mapInArrow(multiply, "block int, sums binary, sq binary, x binary, r binary, p binary")
+        return sums.where("sq is not null or length(sums) > 0").groupBy("block").applyInArrow(updated(alpha, beta), state_type)
+
+    write_table(nodes.groupBy("block").applyInArrow(begin, state_type), f"{folder}/start")
+    state = stored(step_through(session.read.parquet(f"{folder}/start"), None))
     step, alpha = 1, 1.0
     while True:
         # A block of steps is one lazy chain (each step reads the previous vector once),
         # run as one job and checkpointed; convergence is tested once per block.
-        block = state
         for _ in range(checkpoint_every):
-            if step > 1:
-                beta = 0.5 * (d * alpha) ** 2 if step == 2 else (d * alpha / 2) ** 2
-                alpha = 1.0 / (1.0 - beta / alpha)
-                block = block.withColumn("p", F.col("r") + F.lit(beta) * F.col("p"))
-            block = step_through(block.drop("__change"), alpha)
+            beta = 0.5 * (d * alpha) ** 2 if step == 1 else (d * alpha / 2) ** 2
+            state = step_through(state, alpha, beta)
+            alpha = 1.0 / (1.0 - beta / alpha)
             step += 1
-        block = stored(block)
-        change = block.agg(F.sum("__change")).first()[0]
-        state = block.drop("__change")
-        if change < tolerance:
+        state = stored(state)
+        if state.agg(F.sum("change")).first()[0] < tolerance:
             break
-    write_table(state.select(F.col("node").alias(node), (F.col("x") * F.col("sq")).alias("score")), f"{folder}/scores")
-    return spark.read.parquet(f"{folder}/scores")
+
+    def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, sq, x in zip(batch["block"].to_pylist(), batch["sq"], batch["x"]):
+                score = np.frombuffer(sq.as_buffer()) * np.frombuffer(x.as_buffer())
+                yield pa.record_batch({"block": np.full(len(score), block, np.int32), "place": np.arange(len(score), dtype=np.int32), "score": score})
+
+    write_table(state.mapInArrow(scores, "block int, place int, score double"), f"{folder}/scores")
+    found = nodes.join(spark.read.parquet(f"{folder}/scores"), ["block", "place"])
+    return found.select(F.col("node").alias(node), "score")

@@ -150,6 +150,14 @@ def test_textrank_solves_the_linear_system(spark):
     assert sum(got.values()) == pytest.approx(1.0, abs=1e-9)
 
 
+def test_textrank_over_many_blocks_solves_the_linear_system(spark, monkeypatch):
+    monkeypatch.setattr("pairloom.operators.graph.NODES_PER_BLOCK", 8)
+    draw = np.random.default_rng(4)
+    pairs = [("hub", f"w{i}") for i in range(40)] + [(f"w{a}", f"w{b}") for a, b in draw.integers(0, 40, (60, 2)) if a != b]
+    got = {r.word: r.score for r in textrank(spark.createDataFrame(pairs, "a string, b string"), "a", "b").collect()}
+    assert got == pytest.approx(_dense_pagerank(pairs), rel=1e-8)
+
+
 @pytest.fixture(scope="module")
 def school_with_a_pattern(spark):
     """Made-up marks: three levels of students, whose final follows their midterm."""

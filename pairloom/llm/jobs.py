@@ -68,11 +68,18 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("query_id", "rank", "vec_id", "score")
 
 
+def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Texts of the documents whose ``doc_id`` is among ``ids``; hardly any others are exchanged to find them."""
+    key = F.xxhash64(F.col("doc_id").cast("string"))
+    likely = docs.select("doc_id", "text").where(ngram_join.perhaps_in(ids.select(key.alias("hash")))(key))
+    return likely.join(ids, "doc_id", "left_semi").select("text")
+
+
 def lm_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """How much more every document is like those labelled as good than like all documents."""
     docs = read_table(spark, folder, "documents")
     good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id")
-    target = written(docs.join(good, "doc_id", "left_semi").select("text"), "target_texts", compression="zstd")
+    target = written(texts_of(docs, good), "target_texts", compression="zstd")
     return lm.score(docs, lm.fit(target, docs))
 
 

@@ -10,7 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from pairloom.llm import chat, decontaminate, language, lm_scoring, simhash, token_counts, token_store
+from pairloom.llm import chat, decontaminate, jobs, language, lm_scoring, simhash, token_counts, token_store
 from pairloom.llm.tokens import WordEncoder, read_model
 
 # made up for the tests: odd spacing, control strings and letters of several scripts
@@ -145,6 +145,29 @@ def test_model_scores_prefer_texts_like_the_target(spark):
     assert score[1] > 0 > score[2] and score[3] is score[4] is None
 
 
+def exchanged_rows(plan):
+    children = plan.children()
+    below = sum(exchanged_rows(children.apply(i)) for i in range(children.size()))
+    own = plan.metrics().get("shuffleRecordsWritten")
+    return below + (own.get().value() if plan.nodeName() == "Exchange" else 0)
+
+
+def test_texts_of_other_documents_are_not_exchanged(spark):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(2000)] + [(7, "again"), (8, None)], "doc_id long, text string")
+    ids = spark.createDataFrame([(i,) for i in [*range(10), 3, 5000]], "doc_id int")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        found = jobs.texts_of(docs, ids)
+        assert Counter(r["text"] for r in found.collect()) == Counter([*(f"text {i}" for i in range(10)), "again", None])
+        assert exchanged_rows(found._jdf.queryExecution().executedPlan()) < 50
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 @pytest.mark.parametrize("part_bytes", [1 << 26, 1 << 14])
 def test_rare_words_and_pairs_move_model_scores(spark, monkeypatch, part_bytes):
     monkeypatch.setattr(lm_scoring, "PART_BYTES", part_bytes)

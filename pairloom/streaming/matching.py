@@ -106,7 +106,9 @@ def follow(view: int | None, click: int | None, steps: dict[int, int], limit: in
     return attempts, before, (view, click)
 
 
-def event_funnel(events: DataFrame, path: str, checkpoint: str, *, hours: int = 72, disorder: str = "1 hour", available_now: bool = True) -> StreamingQuery:
+def event_funnel(
+    events: DataFrame, path: str, checkpoint: str, *, hours: int = 72, disorder: str = "1 hour", groups: int = 1024, available_now: bool = True
+) -> StreamingQuery:
     """Follow each user from a view over a click to a purchase, and keep all attempts in the table at ``path``.
 
     ``events`` (``user_id``, ``ts``, ``event_type``) come in order of time from batch to batch. A view opens an
@@ -115,34 +117,48 @@ def event_funnel(events: DataFrame, path: str, checkpoint: str, *, hours: int =
     purchases count before clicks, and clicks before views, also when they come in different
     batches. Other events, and those without a user or time, are ignored.
 
-    A user's state is the open attempt and the steps of the latest instant. It is released
-    once the watermark, ``disorder`` behind the latest event, has passed the attempt's end.
+    What is kept of a user is the open attempt and the steps of the latest instant. It is released
+    once the watermark, ``disorder`` behind the latest event, has passed the attempt's end. Users
+    share the state and the function calls of one of ``groups``, since a call costs far more than
+    the few events of a user. A restart from a checkpoint needs the same number of groups.
     """
     ship_package(events.sparkSession)
     limit = hours * 3_600_000_000
 
     def advance(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        view, click, last, seen = state.get if state.exists else (None, None, None, 0)
-        steps = {} if last is None else {last: seen}
-        for batch in batches:
-            for at, step in zip(batch["at"].tolist(), batch["step"].tolist()):
+        kept = {user: own for user, *own in zip(*state.get)} if state.exists else {}
+        came: dict[int, dict[int, int]] = {}
+        for batch in () if state.hasTimedOut else batches:
+            for user, at, step in zip(*(batch[c].tolist() for c in ("user_id", "at", "step"))):
+                steps = came.setdefault(user, {})
                 steps[at] = steps.get(at, 0) | step
-        attempts, before, after = follow(view, click, steps, limit)
-        last = max(steps)
-        state.update((*before, last, steps[last]))
-        ends = last if after[0] is None else after[0] + limit
-        state.setTimeoutTimestamp(max(ends // 1000, state.getCurrentWatermarkMs()) + 1)
-        rows = [(key[0], at, *reached) for at, reached in attempts.items()]
-        yield pd.DataFrame(rows, columns=FUNNEL_SCHEMA.names).astype("Int64")
+        rows = []
+        for user, steps in came.items():
+            if user in kept:
+                view, click, last, seen, _ = kept[user]
+                steps[last] = steps.get(last, 0) | seen
+            else:
+                view = click = None
+            attempts, before, after = follow(view, click, steps, limit)
+            last = max(steps)
+            kept[user] = *before, last, steps[last], last if after[0] is None else after[0] + limit
+            rows += [(user, at, *reached) for at, reached in attempts.items()]
+        passed = state.getCurrentWatermarkMs()
+        kept = {user: own for user, own in kept.items() if own[-1] // 1000 >= passed}
+        if kept:
+            state.update(tuple(map(list, zip(*((user, *own) for user, own in kept.items())))))
+            state.setTimeoutTimestamp(min(own[-1] for own in kept.values()) // 1000 + 1)
+        elif state.exists:
+            state.remove()
+        if rows:
+            yield pd.DataFrame(rows, columns=FUNNEL_SCHEMA.names).astype("Int64")
 
     step = F.element_at(F.create_map(*[F.lit(x) for i, name in enumerate(STEPS) for x in (name, 1 << i)]), F.col("event_type"))
     known = events.where(F.col("event_type").isin(STEPS) & F.col("user_id").isNotNull() & F.col("ts").isNotNull())
     timed = known.select("user_id", step.alias("step"), micros("ts").alias("at")).withColumn("time", F.timestamp_micros("at"))
-    state = "view long, click long, last long, seen long"
-    funnel = timed.withWatermark("time", disorder).groupBy("user_id").applyInPandasWithState(advance, FUNNEL_SCHEMA, state, "update", "EventTimeTimeout")
+    grouped = timed.withColumn("group", F.pmod(F.xxhash64("user_id"), F.lit(groups))).withWatermark("time", disorder).groupBy("group")
+    state = ", ".join(f"{name} array<long>" for name in ("user", "view", "click", "last", "seen", "ends"))
+    funnel = grouped.applyInPandasWithState(advance, FUNNEL_SCHEMA, state, "update", "EventTimeTimeout")
     return _aggregate_to_table(funnel, ["user_id", "view_at"], path, checkpoint, available_now)
 
 

@@ -87,6 +87,20 @@ def test_state_of_finished_attempts_is_released(spark, scratch_dir):
     assert matching.read_funnel(spark, f"{scratch_dir}/t").count() == 12
 
 
+def test_many_users_share_the_state_of_few_groups(spark, scratch_dir):
+    # made up: each day 30 new users view, and those of the day before click
+    day = lambda i: START + dt.timedelta(days=i)
+    rows = [(0, 30 * (i - old) + u, day(i), step) for i in range(12) for old, step in ((0, "view"), (1, "click")) if i >= old for u in range(30)]
+    run = lambda stream: matching.event_funnel(stream(), f"{scratch_dir}/t", f"{scratch_dir}/c", groups=5)
+    streamed(spark, rows, EVENTS, scratch_dir, [210, 450], run)
+    state = spark.read.format("statestore").load(f"{scratch_dir}/c")
+    held = [u for r in state.collect() for u in r["value"]["groupState"]["user"]]
+    assert state.count() == 5
+    assert sorted(held) == list(range(30 * 8, 30 * 12))  # the others' three days are over
+    got = Counter(tuple(r) for r in matching.read_funnel(spark, f"{scratch_dir}/t").collect())
+    assert got == Counter((30 * i + u, day(i), day(i + 1) if i < 11 else None, None) for i in range(12) for u in range(30))
+
+
 def lines_table(spark, folder, rows):
     spark.createDataFrame(rows, "file_name string, line_no int, line string").write.parquet(f"{folder}/text_lines.parquet")
 

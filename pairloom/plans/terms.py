restated_daily_results: read the results once for several loads, not after every load

Symptom: Each day's load read the stored results of all exam days it touched again and sorted them by result, and read its own scores twice.
Evidence: On 412,000 scores in 127 load days the job read 12.9 million rows in 907 stages, using 106 CPU seconds; most of it was sorting unchanged results.
Fix: Loads are still taken in one day after another, but up to 20 of them are restated with one read of the results. An edition is the one before it plus what its own load changed.
Effect: at 1 GB of input CPU 3930 -> 1839 s, shuffle 1.46 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 40.05 -> 7.40 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 16850 -> 7784 s, shuffle 8.89 -> 8.87 GB, spill 0.00 -> 0.00 GB, read 249.87 -> 45.00 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 4219 -> 1809 s, shuffle 1.45 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 40.51 -> 7.34 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -7,9 +7,9 @@ stated in SQL, it stands next to the job as a ``*_SQL`` constant, and the tests
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import Executor, Future, ThreadPoolExecutor
+from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pairloom.operators import timeline, validate
@@ -174,38 +174,36 @@ known AS (
 SELECT load_day, exam_day, count(*) AS n_results, avg(last.score) AS mean_score FROM known GROUP BY ALL
 """
 
-#: Loads after which the table of current results is folded into one folder again.
+#: Loads restated with one read of the current results, whose table is then folded into one folder again.
 LOADS_PER_COMPACTION = 20
 #: Rows of the whole feed for each bucket of the table of current results.
 ROWS_PER_BUCKET = 2_000_000
-#: Editions written side by side while later loads are taken in.
-EDITIONS_AT_ONCE = 4
+EDITIONS_SCHEMA = "load_day date, exam_day date, n_results long, mean_score double"
+FIRST_DAY = dt.date(1970, 1, 1)
 
 
-def restate_days(arrivals: DataFrame, load_day: dt.date, results: BucketedLatestTable, folder: str, pool: Executor) -> Future:
-    """Take in the scores that arrived on ``load_day`` and restate every exam day that they touch.
+def restate_days(arrivals: DataFrame, loads: dict[dt.date, set[dt.date]], results: BucketedLatestTable, folder: str) -> None:
+    """Take in the scores of each load day, one after another, and restate every exam day that they touch.
 
-    ``results`` holds the current score of each result, by exam day, and
-    ``{folder}/editions/load_day=...`` what was stated after each load. Loads come in the order of
-    their days, and no edition is changed later. The edition is written by ``pool`` from the
-    results as they stand now, so the next load needn't wait for it.
+    ``loads`` gives the exam days that each load day touches, in the order of load days. ``results``
+    holds the current score of each result, by exam day, and ``{folder}/editions/load_day=...``
+    what was known after each load. No edition is changed later.
 
-    A late score restates a whole exam day, so results are read many times over. They lie in
-    buckets, and only the sums of each exam day are exchanged.
+    A late score restates a whole exam day. To catch up on several loads, the results are read once
+    after the last of them: each edition is the one before it and what its own load changed.
     """
-    number = (load_day - dt.date(1970, 1, 1)).days
-    rows = arrivals.select(*results.schema.fieldNames())
-    results.merge(rows, number)
-    current = results.read()
-
-    def publish() -> DataFrame:
-        touched = [day for (day,) in rows.select("exam_day").distinct().collect()]  # at most one row a day
-        by_day = current.where(F.col("exam_day").isin(touched)).groupBy("exam_day")
-        return write_table(by_day.agg(F.count("*").alias("n_results"), F.avg("score").alias("mean_score")), f"{folder}/editions/load_day={load_day}")
-
-    if number % LOADS_PER_COMPACTION == 0:
-        results.compact()
-    return pool.submit(publish)
+    numbers = [(day - FIRST_DAY).days for day in loads]
+    for number, day in zip(numbers, loads):
+        results.merge(arrivals.where(F.col("load_day") == day), number)
+    touched = set().union(*loads.values())
+    versions, so_far = Window.partitionBy(*results.key).orderBy("batch"), Window.partitionBy("exam_day").orderBy("batch")
+    stated = {"n_results": F.lit(1), "n_scores": F.col("score").isNotNull().cast("int"), "total": F.coalesce(F.col("score").cast("long"), F.lit(0))}
+    changes = {name: value - F.coalesce(F.lag(value).over(versions), F.lit(0)) for name, value in stated.items()}
+    by_load = results.versions().where(F.col("exam_day").isin(touched)).withColumns(changes).groupBy("exam_day", "batch")
+    known = by_load.agg(*[F.sum(name).alias(name) for name in stated]).withColumns({name: F.sum(name).over(so_far) for name in stated})
+    editions = known.where(F.col("batch").isin(numbers)).select(
+        F.date_add(F.lit(FIRST_DAY), F.col("batch")).alias("load_day"), "exam_day", "n_results", F.try_divide("total", "n_scores").alias("mean_score"))
+    editions.write.mode("append").partitionBy("load_day").parquet(f"{folder}/editions")
 
 
 def restated_daily_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -217,13 +215,15 @@ def restated_daily_results(spark: SparkSession, data_dir: str, out_dir: str | No
     out = out_dir or run_dir(spark, "restated_daily_results")
     feed = read_table(spark, data_dir, "scores").select(utc_day("recorded_at").alias("exam_day"), *RESULT_KEY, "ingested_at", "score")
     feed = write_table(feed.withColumn("load_day", utc_day("ingested_at")), f"{out}/arrivals", partition_by=["load_day"])
-    loads = feed.groupBy("load_day").count().sort("load_day").collect()
-    buckets = 1 + sum(n for _, n in loads) // ROWS_PER_BUCKET
+    counted = feed.groupBy("load_day", "exam_day").count().sort("load_day").collect()  # at most one row for each two days
+    buckets = 1 + sum(n for _, _, n in counted) // ROWS_PER_BUCKET
     key, order = ["exam_day", *RESULT_KEY], ["ingested_at", "score"]
     results = BucketedLatestTable(spark, f"{out}/results", key, order, feed.drop("load_day").schema, buckets)
-    with ThreadPoolExecutor(EDITIONS_AT_ONCE) as pool:
-        editions = [restate_days(feed.where(F.col("load_day") == day), day, results, out, pool) for day, _ in loads]
+    touched: dict[dt.date, set[dt.date]] = {}
+    for load_day, exam_day, _ in counted:
+        touched.setdefault(load_day, set()).add(exam_day)
+    for days in batched(touched, LOADS_PER_COMPACTION):
+        results.compact()
+        restate_days(feed, {day: touched[day] for day in days}, results, out)
     results.forget()
-    for edition in editions:
-        edition.result()  # raises what went wrong
-    return spark.read.parquet(f"{out}/editions").select("load_day", "exam_day", "n_results", "mean_score")
+    return spark.read.schema(EDITIONS_SCHEMA).parquet(f"{out}/editions").select("load_day", "exam_day", "n_results", "mean_score")

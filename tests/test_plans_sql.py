@@ -142,7 +142,9 @@ def test_cached_word_counts_agree_with_plain_ones(spark, data_root):
     assert sum(r.n for r in got if r.kind == "file") == sum(r.n for r in got if r.kind == "word")
 
 
-def test_restated_results_match_sql_over_a_few_loads(spark, data_root, scratch_dir):
+@pytest.mark.parametrize("at_once", [1, 3, 20])
+def test_restated_results_match_sql_over_a_few_loads(spark, scratch_dir, monkeypatch, at_once):
+    monkeypatch.setattr(terms, "LOADS_PER_COMPACTION", at_once)
     # Made-up scores: late ones, corrections, a tie on arrival, repeats and nulls.
     rows = [
         (1, "a", "lab", "2026-09-01 10:00", "2026-09-01 23:59:59", 50),
@@ -168,6 +170,27 @@ def test_restated_results_match_sql_over_a_few_loads(spark, data_root, scratch_d
     assert len(want) == 6 and multiset(got.collect()) == multiset(want)
 
 
+def test_results_are_not_read_again_for_every_load(spark, scratch_dir):
+    # Made-up scores: each day one of that day and a late one of the first day.
+    rows = [(i, "a", "lab", day, f"2026-09-{i:02d} 12:00", i) for i in range(1, 9) for day in {"2026-09-01 10:00", f"2026-09-{i:02d} 10:00"}]
+    table = spark.createDataFrame(rows, "student_id long, class_name string, exam string, recorded_at string, ingested_at string, score int")
+    table = table.withColumn("recorded_at", F.to_timestamp("recorded_at")).withColumn("ingested_at", F.to_timestamp("ingested_at"))
+    table.write.parquet(f"{scratch_dir}/scores.parquet")
+    before = _jobs_so_far(spark)
+    editions = terms.restated_daily_results(spark, scratch_dir)
+    assert _jobs_so_far(spark) - before < 4 * 8
+    assert [tuple(r) for r in editions.where("exam_day = '2026-09-01'").orderBy("load_day").select("n_results", "mean_score").collect()] == [
+        (i, (i + 1) / 2) for i in range(1, 9)]
+
+
+def _jobs_so_far(spark):
+    context = spark.sparkContext
+    context.setJobGroup("counted", "a job whose number tells how many came before")
+    context.parallelize([0], 1).count()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    return max(context.statusTracker().getJobIdsForGroup("counted"))
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 def test_suggestions_match_pairs_of_words(spark, data_root, folder):
     lines = [r.line for r in spark.read.parquet(os.path.join(data_root, folder, "text_lines.parquet")).collect()]

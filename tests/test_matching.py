@@ -1,6 +1,7 @@
 """Corrections and funnels as streams cut into batches, against loops over all rows; phrases and keywords on made-up lines."""
 
 import datetime as dt
+import math
 import os
 import random
 from collections import Counter
@@ -122,6 +123,19 @@ def test_keywords_of_a_longer_text_are_sorted_in_more_parts(spark, scratch_dir,
     assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, parted.collect()))
 
 
+def test_keywords_split_the_text_into_words_once(spark, scratch_dir, monkeypatch):
+    # made up: lines without a file or text, and a line that comes twice
+    lines_table(spark, scratch_dir, [("f", 1, "a b b c"), ("f", 1, "a b b c"), ("g", 1, "a"), ("g", 2, None), (None, 1, "b d"), ("h", 1, " ")])
+    plans, write_table = [], text.write_table
+    monkeypatch.setattr(text, "write_table", lambda df, path: plans.append(df._jdf.queryExecution().executedPlan().toString()) or write_table(df, path))
+    found = text.file_keywords(spark, scratch_dir)
+    assert sum(plan.count("Generate explode") for plan in plans) == 1
+    got = [(r["file_name"], r["rank"], r["word"], round(r["weight"], 9)) for r in found.orderBy("file_name", "rank").collect()]
+    of_three, of_two = math.log(3), math.log(3 / 2)  # lines without a file count as one more that holds their words
+    want = [("f", 1, "c", of_three / 4), ("f", 2, "b", of_two / 2), ("f", 3, "a", of_two / 4), ("g", 1, "a", of_two)]
+    assert got == [(*r[:3], round(r[3], 9)) for r in want]
+
+
 def test_phrases_stay_within_a_line_and_may_overlap(spark, scratch_dir):
     # made up: lines that share a name and number, doubled spaces, and a phrase over a line's end
     rows = [("f", 1, " a  b a b a"), ("f", 1, " a  b a b a"), ("f", 2, "x a"), ("f", 2, "b y"), ("f", 3, "b a"), ("f", 2500, "a b.")]
